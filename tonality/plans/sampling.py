@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions.text import text_length
 from tonality.operators import corpus, sampling
+from tonality.plans import sql_fragments as q
 from tonality.sources.tables import read_table
 
 TRAIN_TABLE = "support_conversations"
@@ -102,3 +103,86 @@ def limit_batches_job(spark: SparkSession, root: str, n_batches: int = 10,
     """The first n batches of the test corpus by key, as a quick benchmark input."""
     test = corpus.drop_exact_repeats(read_table(spark, root, "holdout_conversations"))
     return sampling.limit_batches(test.select("conv_key"), n_batches, batch_size)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements restating the split and rebalancing rules with plain windows.
+_SPLIT_CTES = f"""
+{q.TRAIN_ROWS},
+c AS (SELECT customer_sentiment, count(*) AS n_c FROM train GROUP BY 1),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS n_val FROM c),
+fl AS (SELECT customer_sentiment, n_c, (n_c * (n - n_val)) // n AS f,
+              (n_c * (n - n_val)) % n AS rem, n - n_val AS n_train FROM c, tot),
+quota AS (SELECT customer_sentiment, n_c,
+                 f + CASE WHEN row_number() OVER (ORDER BY rem DESC, customer_sentiment)
+                               <= n_train - sum(f) OVER () THEN 1 ELSE 0 END AS train_c FROM fl),
+ranked AS (SELECT train.*, row_number() OVER (
+                    PARTITION BY customer_sentiment
+                    ORDER BY {q.hash52("'42:' || conv_key")}, conv_key) - 1 AS rk FROM train),
+split AS (SELECT ranked.*, CASE WHEN rk < n_c - train_c THEN 'validation' ELSE 'train' END AS split
+          FROM ranked JOIN quota USING (customer_sentiment))"""
+
+STRATIFIED_SPLIT_SQL = f"WITH {_SPLIT_CTES} SELECT conv_key, customer_sentiment, split FROM split"
+
+SPLIT_SIZES_SQL = (f"WITH {_SPLIT_CTES} SELECT split, customer_sentiment, count(*) AS n "
+                   "FROM split GROUP BY 1, 2")
+
+SPLIT_CLASS_PROFILE_SQL = f"""
+WITH {_SPLIT_CTES},
+s AS (SELECT split, label, length(conversation) AS chars,
+             CASE WHEN split = 'train' AND label = 0 THEN 4 ELSE 1 END AS copies FROM split),
+p AS (SELECT split, label, sum(copies) AS n_rows, sum(chars * copies) AS total_chars,
+             sum(CASE WHEN chars IS NOT NULL THEN copies END) AS n_chars FROM s GROUP BY 1, 2)
+SELECT split, label, CAST(n_rows AS BIGINT) AS n_rows, CAST(total_chars AS BIGINT) AS total_chars,
+       CAST(total_chars AS DOUBLE) / n_chars AS mean_chars,
+       CASE WHEN split = 'train' THEN CAST(sum(n_rows) OVER (PARTITION BY split) AS DOUBLE)
+            / (count(*) OVER (PARTITION BY split) * n_rows)
+            * CASE WHEN label = 0 THEN 1.5 ELSE 1.0 END END AS weight
+FROM p"""
+
+_OVERSAMPLED = f"""
+{q.TRAIN_ROWS},
+o AS (SELECT conv_key, CAST(copy AS INTEGER) AS copy, label FROM train,
+      range(CASE WHEN label = 0 THEN 4 ELSE 1 END) AS r(copy)),
+w AS (SELECT label, count(*) AS n, CAST(sum(count(*)) OVER () AS DOUBLE)
+             / (count(*) OVER () * count(*)) * CASE WHEN label = 0 THEN 1.5 ELSE 1.0 END AS weight
+      FROM o GROUP BY label)"""
+
+OVERSAMPLE_SQL = f"WITH {_OVERSAMPLED} SELECT conv_key, copy, label FROM o"
+
+CLASS_WEIGHTS_SQL = f"WITH {_OVERSAMPLED} SELECT label, n, weight FROM w"
+
+ATTACH_WEIGHTS_SQL = (f"WITH {_OVERSAMPLED} SELECT conv_key, copy, label, weight "
+                      "FROM o JOIN w USING (label)")
+
+ASSIGN_BATCHES_SQL = f"""
+WITH {_OVERSAMPLED},
+r AS (SELECT conv_key, copy, row_number() OVER (ORDER BY conv_key, copy) - 1 AS rk FROM o)
+SELECT conv_key, copy, CAST(rk // 16 AS BIGINT) AS batch_id, CAST(rk % 16 AS INTEGER) AS pos_in_batch
+FROM r"""
+
+SHUFFLE_EPOCHS_SQL = f"""
+WITH {_OVERSAMPLED},
+e AS (SELECT CAST(epoch AS INTEGER) AS epoch, conv_key, copy FROM o, range(10) AS t(epoch)),
+r AS (SELECT epoch, conv_key, copy, row_number() OVER (
+        PARTITION BY epoch ORDER BY {q.hash52("'1337:' || epoch || ':' || conv_key || ':' || copy")},
+        conv_key, copy) - 1 AS position FROM e)
+SELECT epoch, conv_key, copy, CAST(position AS BIGINT) AS position,
+       CAST(position // 16 AS BIGINT) AS batch_id FROM r"""
+
+LIMIT_BATCHES_SQL = """
+WITH t AS (SELECT DISTINCT conv_key FROM holdout_conversations ORDER BY conv_key LIMIT 160)
+SELECT conv_key, CAST((row_number() OVER (ORDER BY conv_key) - 1) // 16 AS INTEGER) AS batch_no
+FROM t"""
+
+ORACLE_SQL = {
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "split_sizes": SPLIT_SIZES_SQL,
+    "split_class_profile": SPLIT_CLASS_PROFILE_SQL,
+    "oversample": OVERSAMPLE_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "attach_weights": ATTACH_WEIGHTS_SQL,
+    "assign_batches": ASSIGN_BATCHES_SQL,
+    "shuffle_epochs": SHUFFLE_EPOCHS_SQL,
+    "limit_batches": LIMIT_BATCHES_SQL,
+}
