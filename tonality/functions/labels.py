@@ -31,7 +31,9 @@ def label_id(name: Column | str, classes: Sequence[str] = CLASSES) -> Column:
 
 def label_name(label: Column | str, classes: Sequence[str] = CLASSES) -> Column:
     """Class name of a class id; null for null or an id outside the class list."""
-    return F.element_at(F.array(*[F.lit(c) for c in classes]), _col(label) + 1)
+    col = _col(label)
+    names = F.array(*[F.lit(c) for c in classes])
+    return F.when(col.between(0, len(classes) - 1), F.element_at(names, col + 1))
 
 
 def is_valid_label(name: Column | str, classes: Sequence[str] = CLASSES) -> Column:

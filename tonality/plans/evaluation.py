@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions.labels import CLASSES, label_name
 from tonality.operators import corpus, evaluation as ev, losses, sampling
+from tonality.plans import sql_fragments as q
 from tonality.sources.tables import read_table
 
 GROUP = ["bench_run_id", "model_name"]
@@ -141,3 +142,150 @@ def focal_loss_job(spark: SparkSession, root: str) -> DataFrame:
 
 def epoch_loss_job(spark: SparkSession, root: str) -> DataFrame:
     return losses.epoch_loss(_labelled(spark, root), training_class_weights(spark, root))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements restating the metric definitions from per-class counts.
+_COUNTS = f"WITH {q.eval_rows()}, {q.class_counts()}"
+_G = "bench_run_id, model_name"
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {q.eval_rows()},
+grid AS (SELECT DISTINCT bench_run_id, model_name, CAST(l AS INTEGER) AS label,
+                CAST(p AS INTEGER) AS prediction FROM rows, range(3) a(l), range(3) b(p))
+SELECT g.bench_run_id, g.model_name, g.label, g.prediction, count(r.pred_id) AS n
+FROM grid g LEFT JOIN rows r ON r.bench_run_id = g.bench_run_id AND r.model_name = g.model_name
+     AND r.label = g.label AND r.prediction = g.prediction
+GROUP BY ALL"""
+
+ACCURACY_SQL = f"{_COUNTS} SELECT {_G}, n_rows, n_correct, {q.accuracy()} AS accuracy FROM counts"
+
+PER_CLASS_METRICS_SQL = _COUNTS + " " + " UNION ALL ".join(
+    f"SELECT {_G}, {c} AS label, '{name}' AS class_name, {q.precision(c)} AS precision, "
+    f"{q.recall(c)} AS recall, {q.f1(c)} AS f1, s{c} AS support FROM counts"
+    for c, name in enumerate(CLASSES))
+
+F1_AVERAGES_SQL = (f"{_COUNTS} SELECT {_G}, {q.weighted(q.f1)} AS f1_weighted, "
+                   f"{q.macro(q.f1)} AS f1_macro FROM counts")
+
+CLASSIFICATION_REPORT_SQL = _COUNTS + " " + " UNION ALL ".join(
+    [f"SELECT {_G}, '{name}' AS row_name, {q.precision(c)} AS precision, {q.recall(c)} AS recall, "
+     f"{q.f1(c)} AS f1, s{c} AS support FROM counts" for c, name in enumerate(CLASSES)]
+    + [f"SELECT {_G}, 'accuracy', NULL, NULL, {q.accuracy()}, n_rows FROM counts",
+       f"SELECT {_G}, 'macro avg', {q.macro(q.precision)}, {q.macro(q.recall)}, "
+       f"{q.macro(q.f1)}, n_rows FROM counts",
+       f"SELECT {_G}, 'weighted avg', {q.weighted(q.precision)}, {q.weighted(q.recall)}, "
+       f"{q.weighted(q.f1)}, n_rows FROM counts"])
+
+COMPARE_MODELS_SQL = f"""{_COUNTS}
+SELECT c.bench_run_id, c.model_name, coalesce(m.display_name, c.model_name) AS display_name,
+       {q.accuracy()} AS accuracy, {q.weighted(q.f1)} AS f1_weighted, {q.macro(q.f1)} AS f1_macro,
+       {q.f1(0)} AS positive_f1
+FROM counts c LEFT JOIN model_catalog m USING (model_name)"""
+
+THROUGHPUT_SQL = """
+SELECT bench_run_id, model_name, count(*) AS n_batches, CAST(sum(n_rows) AS BIGINT) AS n_samples,
+       sum(seconds) AS total_seconds, 1000 * avg(seconds) AS time_per_batch_ms,
+       1000 * sum(seconds) / sum(n_rows) AS time_per_sample_ms,
+       sum(n_rows) / sum(seconds) AS samples_per_second
+FROM batch_timings WHERE NOT is_warmup GROUP BY 1, 2"""
+
+EVALUATE_BY_SEGMENT_SQL = (
+    f"WITH {q.eval_rows('issue_area, channel')}, "
+    f"{q.class_counts('bench_run_id, model_name, issue_area, channel')} "
+    f"SELECT bench_run_id, model_name, issue_area, channel, n_rows, {q.accuracy()} AS accuracy, "
+    f"{q.macro(q.f1)} AS f1_macro FROM counts")
+
+DEDUPE_PREDICTIONS_SQL = f"WITH {q.PREDICTIONS_ONCE} SELECT * FROM preds"
+
+PREDICT_LABEL_SQL = f"""WITH {q.PREDICTIONS_ONCE}
+SELECT pred_id, model_name, conv_key, {q.argmax()} AS prediction,
+       ['positive', 'neutral', 'negative'][{q.argmax()} + 1] AS prediction_name FROM preds"""
+
+MODEL_AGREEMENT_SQL = f"""WITH {q.PREDICTIONS_ONCE},
+latest AS (SELECT bench_run_id, model_name, conv_key, arg_max({q.argmax()}, pred_id) AS prediction
+           FROM preds WHERE logits IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.bench_run_id, a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_common,
+       count_if(a.prediction = b.prediction) AS n_agree,
+       count_if(a.prediction = b.prediction) / count(*) AS agreement
+FROM latest a JOIN latest b ON a.bench_run_id = b.bench_run_id AND a.conv_key = b.conv_key
+     AND a.model_name < b.model_name
+GROUP BY 1, 2, 3"""
+
+SENTIMENT_BY_SEGMENT_SQL = f"""WITH {q.PREDICTIONS_ONCE},
+run AS (SELECT max(bench_run_id) AS r FROM predictions WHERE model_name = 'gpt2_head_v1'),
+p AS (SELECT conv_key, {q.argmax()} AS prediction FROM preds, run
+      WHERE model_name = 'gpt2_head_v1' AND bench_run_id = r AND logits IS NOT NULL),
+c AS (SELECT DISTINCT conv_key, issue_area, product_category, customer_sentiment FROM (
+        SELECT conv_key, issue_area, product_category, customer_sentiment FROM holdout_conversations
+        UNION ALL
+        SELECT conv_key, issue_area, product_category, customer_sentiment FROM support_conversations))
+SELECT issue_area, product_category, count(*) AS n_rows,
+       count_if(prediction = 2) AS n_pred_negative, count_if(prediction = 0) AS n_pred_positive,
+       count_if(customer_sentiment = 'negative') AS n_labelled_negative,
+       count_if(prediction = 2) / count(*) AS neg_share_pred
+FROM p JOIN c USING (conv_key) GROUP BY 1, 2"""
+
+_LOSS_CTES = f"""{q.PREDICTIONS_ONCE},
+{q.TRAIN_ROWS},
+o AS (SELECT label, CASE WHEN label = 0 THEN 4 ELSE 1 END AS copies FROM train),
+w AS (SELECT label, CAST(sum(sum(copies)) OVER () AS DOUBLE)
+             / (count(*) OVER () * sum(copies)) * CASE WHEN label = 0 THEN 1.5 ELSE 1.0 END AS w
+      FROM o GROUP BY label),
+labels AS (SELECT DISTINCT conv_key, {q.label_case()} AS label FROM (
+             SELECT conv_key, customer_sentiment FROM support_conversations
+             UNION ALL SELECT conv_key, customer_sentiment FROM holdout_conversations)
+           WHERE {q.VALID_LABEL}),
+lp AS (SELECT p.pred_id, p.bench_run_id, p.model_name, p.batch_no, l.label, w.w,
+              list_transform(p.logits, lambda x: x - list_max(p.logits)
+                 - ln(list_sum(list_transform(p.logits, lambda y: exp(y - list_max(p.logits)))))) AS lp
+       FROM preds p JOIN labels l USING (conv_key) JOIN w USING (label)
+       WHERE p.logits IS NOT NULL),
+ce AS (SELECT *, -lp[label + 1] AS ce0,
+              -(0.9 * lp[label + 1] + (0.1 / 3) * list_sum(lp)) AS ce1 FROM lp)"""
+
+LOG_SOFTMAX_SQL = f"""WITH {q.PREDICTIONS_ONCE}
+SELECT pred_id, CASE WHEN logits IS NOT NULL THEN list_transform(logits, lambda x: x - list_max(logits)
+         - ln(list_sum(list_transform(logits, lambda y: exp(y - list_max(logits)))))) END AS log_probs
+FROM preds"""
+
+SMOOTH_LABELS_SQL = f"""WITH {_LOSS_CTES}
+SELECT pred_id, label, list_transform([0, 1, 2], lambda i: CASE WHEN i = label THEN 0.9 + 0.1 / 3
+                                                      ELSE 0.1 / 3 END) AS target FROM ce"""
+
+CROSS_ENTROPY_SQL = (f"WITH {_LOSS_CTES} SELECT pred_id, label, ce0 AS ce_plain, ce1 AS ce_smooth, "
+                     "w * ce0 AS ce_weighted FROM ce")
+
+FOCAL_LOSS_SQL = f"""WITH {_LOSS_CTES}
+SELECT pred_id, label, w * pow(1 - exp(-ce1), 2) * ce1 AS outer_s01,
+       w * pow(1 - exp(-ce0), 2) * ce0 AS outer_s0, pow(1 - exp(-ce1), 2) * ce1 AS none_s01,
+       pow(1 - exp(-w * ce0), 2) * w * ce0 AS inner_s0
+FROM ce"""
+
+EPOCH_LOSS_SQL = f"""WITH {_LOSS_CTES},
+r AS (SELECT bench_run_id, model_name, batch_no, w * pow(1 - exp(-ce0), 2) * ce0 AS loss FROM ce),
+b AS (SELECT bench_run_id, model_name, batch_no, avg(loss) AS m, sum(loss) AS s, count(*) AS n
+      FROM r GROUP BY 1, 2, 3)
+SELECT bench_run_id, model_name, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_batches,
+       avg(m) AS loss_batch_mean, sum(s) / sum(n) AS loss_row_mean, sum(s) AS loss_sum
+FROM b GROUP BY 1, 2"""
+
+ORACLE_SQL = {
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "accuracy": ACCURACY_SQL,
+    "per_class_metrics": PER_CLASS_METRICS_SQL,
+    "f1_averages": F1_AVERAGES_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "compare_models": COMPARE_MODELS_SQL,
+    "throughput": THROUGHPUT_SQL,
+    "evaluate_by_segment": EVALUATE_BY_SEGMENT_SQL,
+    "dedupe_predictions": DEDUPE_PREDICTIONS_SQL,
+    "predict_label": PREDICT_LABEL_SQL,
+    "model_agreement": MODEL_AGREEMENT_SQL,
+    "sentiment_by_segment": SENTIMENT_BY_SEGMENT_SQL,
+    "log_softmax": LOG_SOFTMAX_SQL,
+    "smooth_labels": SMOOTH_LABELS_SQL,
+    "cross_entropy": CROSS_ENTROPY_SQL,
+    "focal_loss": FOCAL_LOSS_SQL,
+    "epoch_loss": EPOCH_LOSS_SQL,
+}
