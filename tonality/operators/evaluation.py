@@ -50,17 +50,31 @@ def evaluation_rows(predictions: DataFrame, test: DataFrame, extra_cols: Sequenc
     return with_prediction(preds.join(test_labels(test, extra_cols, classes), "conv_key"))
 
 
-def class_counts(rows: DataFrame, group_cols: Sequence[str] = GROUP, k: int = 3) -> DataFrame:
-    """Per group: n_rows, n_correct and support_c / predicted_c / tp_c for each class c."""
+def class_counts(rows: DataFrame, group_cols: Sequence[str] = GROUP, k: int = 3,
+                 cells: bool = False) -> DataFrame:
+    """Per group: n_rows, n_correct and support_c / predicted_c / tp_c for each class c; with
+    ``cells`` also cell_i_j, the rows labelled i and predicted j."""
     lab, pred = F.col("label"), F.col("prediction")
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(lab == pred).alias("n_correct")]
     for c in range(k):
         aggs += [F.count_if(lab == c).alias(f"support_{c}"),
                  F.count_if(pred == c).alias(f"predicted_{c}"),
                  F.count_if((lab == c) & (pred == c)).alias(f"tp_{c}")]
+    if cells:
+        aggs += [F.count_if((lab == i) & (pred == j)).alias(f"cell_{i}_{j}")
+                 for i in range(k) for j in range(k)]
     return rows.groupBy(*group_cols).agg(*aggs)
 
 
+def confusion_from_counts(counts: DataFrame, group_cols: Sequence[str] = GROUP,
+                          k: int = 3) -> DataFrame:
+    """The confusion matrix in long form from counts made with ``cells=True``."""
+    cells = [F.struct(F.lit(i).alias("label"), F.lit(j).alias("prediction"),
+                      F.col(f"cell_{i}_{j}").alias("n")) for i in range(k) for j in range(k)]
+    return (counts.select(*group_cols, F.explode(F.array(*cells)).alias("c"))
+            .select(*group_cols, "c.label", "c.prediction", "c.n"))
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 

@@ -146,7 +146,7 @@ def epoch_loss_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements restating the metric definitions from per-class counts.
-_COUNTS = f"WITH {q.eval_rows()}, {q.class_counts()}"
+COUNTS_CTES = f"WITH {q.eval_rows()}, {q.class_counts()}"
 _G = "bench_run_id, model_name"
 
 CONFUSION_MATRIX_SQL = f"""
@@ -158,17 +158,17 @@ FROM grid g LEFT JOIN rows r ON r.bench_run_id = g.bench_run_id AND r.model_name
      AND r.label = g.label AND r.prediction = g.prediction
 GROUP BY ALL"""
 
-ACCURACY_SQL = f"{_COUNTS} SELECT {_G}, n_rows, n_correct, {q.accuracy()} AS accuracy FROM counts"
+ACCURACY_SQL = f"{COUNTS_CTES} SELECT {_G}, n_rows, n_correct, {q.accuracy()} AS accuracy FROM counts"
 
-PER_CLASS_METRICS_SQL = _COUNTS + " " + " UNION ALL ".join(
+PER_CLASS_METRICS_SQL = COUNTS_CTES + " " + " UNION ALL ".join(
     f"SELECT {_G}, {c} AS label, '{name}' AS class_name, {q.precision(c)} AS precision, "
     f"{q.recall(c)} AS recall, {q.f1(c)} AS f1, s{c} AS support FROM counts"
     for c, name in enumerate(CLASSES))
 
-F1_AVERAGES_SQL = (f"{_COUNTS} SELECT {_G}, {q.weighted(q.f1)} AS f1_weighted, "
+F1_AVERAGES_SQL = (f"{COUNTS_CTES} SELECT {_G}, {q.weighted(q.f1)} AS f1_weighted, "
                    f"{q.macro(q.f1)} AS f1_macro FROM counts")
 
-CLASSIFICATION_REPORT_SQL = _COUNTS + " " + " UNION ALL ".join(
+CLASSIFICATION_REPORT_SQL = COUNTS_CTES + " " + " UNION ALL ".join(
     [f"SELECT {_G}, '{name}' AS row_name, {q.precision(c)} AS precision, {q.recall(c)} AS recall, "
      f"{q.f1(c)} AS f1, s{c} AS support FROM counts" for c, name in enumerate(CLASSES)]
     + [f"SELECT {_G}, 'accuracy', NULL, NULL, {q.accuracy()}, n_rows FROM counts",
@@ -177,7 +177,7 @@ CLASSIFICATION_REPORT_SQL = _COUNTS + " " + " UNION ALL ".join(
        f"SELECT {_G}, 'weighted avg', {q.weighted(q.precision)}, {q.weighted(q.recall)}, "
        f"{q.weighted(q.f1)}, n_rows FROM counts"])
 
-COMPARE_MODELS_SQL = f"""{_COUNTS}
+COMPARE_MODELS_SQL = f"""{COUNTS_CTES}
 SELECT c.bench_run_id, c.model_name, coalesce(m.display_name, c.model_name) AS display_name,
        {q.accuracy()} AS accuracy, {q.weighted(q.f1)} AS f1_weighted, {q.macro(q.f1)} AS f1_macro,
        {q.f1(0)} AS positive_f1

@@ -107,7 +107,7 @@ def limit_batches_job(spark: SparkSession, root: str, n_batches: int = 10,
 
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements restating the split and rebalancing rules with plain windows.
-_SPLIT_CTES = f"""
+SPLIT_CTES = f"""
 {q.TRAIN_ROWS},
 c AS (SELECT customer_sentiment, count(*) AS n_c FROM train GROUP BY 1),
 tot AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS n_val FROM c),
@@ -122,13 +122,13 @@ ranked AS (SELECT train.*, row_number() OVER (
 split AS (SELECT ranked.*, CASE WHEN rk < n_c - train_c THEN 'validation' ELSE 'train' END AS split
           FROM ranked JOIN quota USING (customer_sentiment))"""
 
-STRATIFIED_SPLIT_SQL = f"WITH {_SPLIT_CTES} SELECT conv_key, customer_sentiment, split FROM split"
+STRATIFIED_SPLIT_SQL = f"WITH {SPLIT_CTES} SELECT conv_key, customer_sentiment, split FROM split"
 
-SPLIT_SIZES_SQL = (f"WITH {_SPLIT_CTES} SELECT split, customer_sentiment, count(*) AS n "
+SPLIT_SIZES_SQL = (f"WITH {SPLIT_CTES} SELECT split, customer_sentiment, count(*) AS n "
                    "FROM split GROUP BY 1, 2")
 
 SPLIT_CLASS_PROFILE_SQL = f"""
-WITH {_SPLIT_CTES},
+WITH {SPLIT_CTES},
 s AS (SELECT split, label, length(conversation) AS chars,
              CASE WHEN split = 'train' AND label = 0 THEN 4 ELSE 1 END AS copies FROM split),
 p AS (SELECT split, label, sum(copies) AS n_rows, sum(chars * copies) AS total_chars,
