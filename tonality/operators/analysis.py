@@ -25,13 +25,13 @@ def label_conflicts(train: DataFrame, text_col: str = "conversation",
                     key_col: str = "conv_key", classes: Sequence[str] = CLASSES) -> DataFrame:
     """Cleaned texts carried by at least two distinct valid labels. ``train`` has one row per
     key with a ``label`` id. Aggregates combine map-side, so a very common text is cheap."""
-    rows = (train.withColumn("processed_text", normalize_text(text_col))
-            .where(F.col("processed_text").isNotNull() & (F.col("processed_text") != "")))
+    rows = train.withColumn("processed_text", normalize_text(text_col))
     counts = rows.groupBy("processed_text").agg(
         F.count(F.lit(1)).alias("n_keys"), *_label_counts(classes),
         F.min(key_col).alias("min_conv_key"))
     n_labels = sum((F.col(f"n_{c}") > 0).cast("int") for c in classes)
-    return counts.where(n_labels >= 2)
+    # Empty texts are dropped after grouping, so the cleaning runs once per row.
+    return counts.where((F.col("processed_text") != "") & (n_labels >= 2))
 
 
 def split_leakage(train: DataFrame, test: DataFrame, text_col: str = "conversation",
@@ -39,12 +39,13 @@ def split_leakage(train: DataFrame, test: DataFrame, text_col: str = "conversati
     """Cleaned texts found in both the training corpus and the test corpus. Both sides are
     aggregated to one row per text before the join. ``label`` may be null on test rows."""
     def side(df, n_name, prefix):
-        rows = (df.withColumn("processed_text", normalize_text(text_col))
-                .where(F.col("processed_text").isNotNull() & (F.col("processed_text") != "")))
-        return rows.groupBy("processed_text").agg(
+        rows = df.withColumn("processed_text", normalize_text(text_col))
+        counts = rows.groupBy("processed_text").agg(
             F.count(F.lit(1)).alias(n_name),
             *[F.max((F.col("label") == F.lit(i)).cast("int")).alias(f"{prefix}{i}")
               for i in range(len(classes))])
+        # Empty texts are dropped after grouping, so the cleaning runs once per row.
+        return counts.where(F.col("processed_text") != "")
     a = side(train, "n_train_rows", "_a")
     b = side(test, "n_test_rows", "_b")
     seen = sum(F.greatest(F.coalesce(F.col(f"_a{i}"), F.lit(0)),

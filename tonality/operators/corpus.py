@@ -30,10 +30,11 @@ def select_required(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LA
     return df.select(key_col, text_col, label_col)
 
 
-def drop_exact_repeats(df: DataFrame, key_col: str = KEY_COL) -> DataFrame:
-    """Keep one row per key. Rows sharing a key are exact copies, so any one will do; hashing on
-    the key spreads the work evenly because keys are nearly unique."""
-    return df.dropDuplicates([key_col])
+def drop_exact_repeats(df: DataFrame) -> DataFrame:
+    """Remove exact repeated rows. Rows sharing a key are exact copies, so this leaves one row
+    per key. It runs as a hash aggregate keyed by whole rows, combining map-side, rather than a
+    keep-first aggregate, which would have to sort every long text."""
+    return df.distinct()
 
 
 def validate_labels(df: DataFrame, label_col: str = LABEL_COL,
@@ -76,7 +77,7 @@ def training_rows(df: DataFrame, label_col: str = LABEL_COL, key_col: str = KEY_
                   classes: Sequence[str] = CLASSES) -> DataFrame:
     """Exact repeats kept once, valid labels only, with the ``label`` id added."""
     return (df.where(is_valid_label(label_col, classes))
-            .transform(lambda d: drop_exact_repeats(d, key_col))
+            .transform(drop_exact_repeats)
             .withColumn("label", label_id(label_col, classes)))
 
 

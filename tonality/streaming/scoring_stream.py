@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonality.functions.arrays import argmax
-from tonality.operators.vectors import Head, head_logits
+from tonality.operators.vectors import Head, score_heads
 from tonality.streaming.sinks import write_batch
 
 
@@ -17,10 +16,8 @@ def score_stream(vectors: DataFrame, head: Head, out_path: str, checkpoint: str,
     conversation; the reader keeps the score of the newest vector."""
     if head.problems:
         raise ValueError(f"head {head.name} is incomplete: {'; '.join(head.problems)}")
-    scored = (vectors.where(F.col("vec").isNotNull())
-              .select("conv_key", "backbone", "computed_at",
-                      head_logits("vec", head).alias("logits"))
-              .withColumn("prediction", argmax("logits")))
+    scored = score_heads(vectors.where(F.col("vec").isNotNull()), [head], "vec",
+                         ["conv_key", "backbone", "computed_at"]).drop("model_name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, out_path)
