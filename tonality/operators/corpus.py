@@ -30,11 +30,14 @@ def select_required(df: DataFrame, text_col: str = TEXT_COL, label_col: str = LA
     return df.select(key_col, text_col, label_col)
 
 
-def drop_exact_repeats(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows. Rows sharing a key are exact copies, so this leaves one row
-    per key. It runs as a hash aggregate keyed by whole rows, combining map-side, rather than a
-    keep-first aggregate, which would have to sort every long text."""
-    return df.distinct()
+def drop_exact_repeats(df: DataFrame, key_cols: Sequence[str] = (KEY_COL,)) -> DataFrame:
+    """Remove exact repeated rows, leaving one row per key.
+
+    Rows sharing a key are exact copies, so deduplicating on the key alone is exact. Unlike a
+    distinct over whole rows, the keyed form lets the optimizer drop every column the caller
+    never reads: a job that needs only keys and labels reads and shuffles no text. Repeats of
+    one key combine map-side, so a heavily repeated row does not load one task."""
+    return df.dropDuplicates(list(key_cols))
 
 
 def validate_labels(df: DataFrame, label_col: str = LABEL_COL,
@@ -77,8 +80,8 @@ def training_rows(df: DataFrame, label_col: str = LABEL_COL, key_col: str = KEY_
                   classes: Sequence[str] = CLASSES) -> DataFrame:
     """Exact repeats kept once, valid labels only, with the ``label`` id added."""
     return (df.where(is_valid_label(label_col, classes))
-            .transform(drop_exact_repeats)
-            .withColumn("label", label_id(label_col, classes)))
+            .withColumn("label", label_id(label_col, classes))
+            .transform(drop_exact_repeats, [key_col]))
 
 
 def distinct_classes(df: DataFrame, label_col: str = LABEL_COL,

@@ -38,9 +38,9 @@ def with_prediction(df: DataFrame, logits_col: str = "logits") -> DataFrame:
 def test_labels(test: DataFrame, extra_cols: Sequence[str] = (),
                 classes: Sequence[str] = CLASSES) -> DataFrame:
     """(conv_key, label, extra columns) of test rows with an exactly valid label, repeats once."""
-    return (drop_exact_repeats(test.where(is_valid_label("customer_sentiment", classes)))
-            .select("conv_key", label_id("customer_sentiment", classes).alias("label"),
-                    *extra_cols))
+    valid = test.where(is_valid_label("customer_sentiment", classes))
+    return drop_exact_repeats(valid.select(
+        "conv_key", label_id("customer_sentiment", classes).alias("label"), *extra_cols))
 
 
 def evaluation_rows(predictions: DataFrame, test: DataFrame, extra_cols: Sequence[str] = (),
