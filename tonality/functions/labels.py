@@ -37,8 +37,10 @@ def label_name(label: Column | str, classes: Sequence[str] = CLASSES) -> Column:
 
 
 def is_valid_label(name: Column | str, classes: Sequence[str] = CLASSES) -> Column:
-    """True when the value is exactly one of the class names; false (never null) otherwise."""
-    return F.coalesce(_col(name).isin(list(classes)), F.lit(False))
+    """True when the value is exactly one of the class names; false (never null) otherwise.
+    Written as two plain conjuncts so that a filter on it reaches the Parquet scan."""
+    col = _col(name)
+    return col.isNotNull() & col.isin(list(classes))
 
 
 def strict_label_id(name: Column | str, classes: Sequence[str] = CLASSES) -> Column:

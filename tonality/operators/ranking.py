@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonality.sources.workspace import materialize
+
 
 def bucket_offsets(df: DataFrame, part_cols: Sequence[str], bucket_col: str) -> DataFrame:
     """Rows per (partition, bucket) with ``_offset`` = rows in earlier buckets of the partition."""
@@ -54,6 +56,8 @@ def key_range_bucket(df: DataFrame, key_col: str, rows_per_bucket: int = 1_000_0
 
 def key_order_rank(df: DataFrame, order_cols: Sequence[str], part_cols: Sequence[str] = (),
                    rank_col: str = "rank", rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """0-based rank in ascending ``order_cols`` order, bucketed by ranges of the first column."""
+    """0-based rank in ascending ``order_cols`` order, bucketed by ranges of the first column.
+    The input is written once, as it is read three times (key range, bucket sizes, rows)."""
+    df = materialize(df, "ranked-rows")
     bucket = key_range_bucket(df, order_cols[0], rows_per_bucket)
     return bucketed_rank(df, part_cols, order_cols, bucket, rank_col)

@@ -18,6 +18,7 @@ from tonality.functions.arrays import floor_div
 from tonality.functions.hashing import hash52, hash_bucket, unit_hash
 from tonality.functions.labels import CLASSES
 from tonality.operators.ranking import bucket_offsets, bucketed_rank, key_order_rank
+from tonality.sources.workspace import materialize
 
 BATCH_SIZE = 16
 
@@ -53,14 +54,16 @@ def stratified_split(df: DataFrame, class_col: str = "customer_sentiment",
     boundary bucket per class is numbered with a window. Keys must be unique (drop exact
     repeats first).
     """
-    counts = {r[0]: r[1] for r in df.groupBy(class_col).count().collect()}
+    # The rows are used four times (class counts, bucket offsets and the two halves of the
+    # result), so they are hashed and written once rather than recomputed from the source.
+    hashed = materialize(df.withColumn("_h", hash52(F.lit(seed), F.col(key_col)))
+                         .withColumn("_b", hash_bucket(F.col("_h"), bucket_bits)), "split-rows")
+    counts = {r[0]: r[1] for r in hashed.groupBy(class_col).count().collect()}
     quotas = split_quotas(counts, val_share)
     if not quotas:
         return df.withColumn(split_col, F.lit(None).cast("string"))
     n_val = F.create_map(*[x for c, (_, v) in quotas.items() for x in (F.lit(c), F.lit(v))])
 
-    hashed = (df.withColumn("_h", hash52(F.lit(seed), F.col(key_col)))
-              .withColumn("_b", hash_bucket(F.col("_h"), bucket_bits)))
     buckets = (bucket_offsets(hashed, [class_col], "_b")
                .withColumn("_nval", n_val[F.col(class_col)])
                .withColumn("_state",
@@ -112,7 +115,7 @@ def attach_weights(df: DataFrame, weights: DataFrame, label_col: str = "label")
 def weighted_sample(spark: SparkSession, df: DataFrame, weights: DataFrame, epochs: int = 15,
                     seed: int = 1337, key_cols: Sequence[str] = ("conv_key", "copy"),
                     label_col: str = "label", rows_per_task: int = 1_000_000,
-                    bucket_bits: int = 12) -> DataFrame:
+                    bucket_bits: int = 12, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Per epoch, exactly N draws with replacement, N = rows of ``df``, each picking a row with
     probability proportional to its class weight.
 
@@ -123,6 +126,7 @@ def weighted_sample(spark: SparkSession, df: DataFrame, weights: DataFrame, epoc
     Output: epoch, draw, the key columns and label.
     """
     keys = list(key_cols)
+    df = materialize(df.select(*keys, label_col), "draw-rows")
     stats = (df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
              .join(F.broadcast(weights.select(F.col("label").alias(label_col), "weight")),
                    label_col).orderBy(label_col).collect())
@@ -159,7 +163,16 @@ def weighted_sample(spark: SparkSession, df: DataFrame, weights: DataFrame, epoc
              .withColumn("_rank", F.floor(
                  unit_hash(F.lit(seed), F.col("epoch"), F.col("draw"), F.lit("row"))
                  * n_of).cast("bigint")))
-    return (draws.join(ranked, [label_col, "_rank"])
+    # A class with few rows receives many draws per row, which would pile onto a few join
+    # keys. Its ranked rows are counted above, so classes under ``broadcast_rows`` rows are
+    # joined by broadcast; larger classes spread their draws thinly and use a shuffled join.
+    small = [r[label_col] for r in stats if r["n"] <= broadcast_rows]
+    in_small = F.col(label_col).isin(small) if small else F.lit(False)
+    joined = draws.where(in_small).join(F.broadcast(ranked.where(in_small)), [label_col, "_rank"])
+    if len(small) < len(stats):
+        joined = joined.unionByName(
+            draws.where(~in_small).join(ranked.where(~in_small), [label_col, "_rank"]))
+    return (joined
             .select("epoch", "draw", *keys, label_col))
 
 
@@ -170,7 +183,7 @@ def shuffle_epochs(df: DataFrame, epochs: int = 10, seed: int = 1337,
     ``hash52(seed, epoch, key, copy)``, and batch_id = position div batch_size."""
     keys = list(key_cols)
     ident = F.concat_ws(":", *[F.col(k).cast("string") for k in keys])
-    per_epoch = (df.select(*keys)
+    per_epoch = (materialize(df.select(*keys), "shuffle-rows")
                  .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
                  .withColumn("_h", hash52(F.lit(seed), F.col("epoch"), ident)))
     ranked = bucketed_rank(per_epoch, ["epoch"], ["_h", *keys],

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -54,3 +54,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the workspace and return a reader of it.
+
+    Operators that use their input several times (counts, offsets, then the rows themselves)
+    would otherwise re-run the input's whole plan, scan and shuffles included, for each use.
+    The written table is computed exactly once, cuts the lineage so that a lost executor does
+    not force a recomputation from the source, and keeps column pruning for later readers.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
