@@ -76,6 +76,14 @@ def filter_class(df: DataFrame, k: int = 0, label_col: str = LABEL_COL,
     return df.where(F.col(label_col) == F.lit(classes[k]))
 
 
+def labelled_rows(df: DataFrame, label_col: str = LABEL_COL,
+                  classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Rows with a valid label and the ``label`` id added; exact repeats are left in, for
+    operators that de-duplicate on narrower columns themselves."""
+    return (df.where(is_valid_label(label_col, classes))
+            .withColumn("label", label_id(label_col, classes)))
+
+
 def training_rows(df: DataFrame, label_col: str = LABEL_COL, key_col: str = KEY_COL,
                   classes: Sequence[str] = CLASSES) -> DataFrame:
     """Exact repeats kept once, valid labels only, with the ``label`` id added."""

@@ -111,13 +111,13 @@ def approx_distinct_texts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def label_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned texts that carry disagreeing valid labels under different keys."""
-    return analysis.label_conflicts(corpus.training_rows(_train(spark, root)))
+    return analysis.label_conflicts(corpus.labelled_rows(_train(spark, root)))
 
 
 def split_leakage_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned texts shared by the training corpus and the test corpus."""
-    test = corpus.drop_exact_repeats(_test(spark, root)).transform(corpus.validate_labels)
-    return analysis.split_leakage(corpus.training_rows(_train(spark, root)), test)
+    test = corpus.validate_labels(_test(spark, root))
+    return analysis.split_leakage(corpus.labelled_rows(_train(spark, root)), test)
 
 
 def top_negative_customers_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
