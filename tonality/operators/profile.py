@@ -81,11 +81,12 @@ def length_histogram(df: DataFrame, text_col: str = "conversation",
 def length_quantiles(df: DataFrame, text_col: str = "conversation",
                      label_col: str = "customer_sentiment",
                      quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-                     accuracy: int = 10_000) -> DataFrame:
+                     accuracy: int = 10_000, length_col: str | None = None) -> DataFrame:
     """Exact row count and approximate length quantiles per label (rank error about
-    1/accuracy of the class size), from mergeable per-partition sketches."""
-    rows = df.where(F.col(text_col).isNotNull()).select(
-        label_col, text_length(text_col).alias("x"))
+    1/accuracy of the class size), from mergeable per-partition sketches. ``length_col``
+    names a length already taken (null for a null text) in place of ``text_col``."""
+    length = F.col(length_col) if length_col else text_length(text_col)
+    rows = df.select(label_col, length.alias("x")).where(F.col("x").isNotNull())
     q = F.percentile_approx("x", list(quantiles), accuracy)
     names = [f"p{int(round(v * 100))}" for v in quantiles]
     return (rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))

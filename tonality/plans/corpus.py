@@ -101,7 +101,10 @@ def length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
 
 def length_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 of raw length per valid class."""
-    return profile.length_quantiles(corpus.training_rows(_train(spark, root)))
+    # The length is taken before de-duplication, so no text is shuffled.
+    rows = corpus.labelled_rows(_train(spark, root)).select(
+        "conv_key", "customer_sentiment", text_length("conversation").alias("chars"))
+    return profile.length_quantiles(corpus.drop_exact_repeats(rows), length_col="chars")
 
 
 def approx_distinct_texts_job(spark: SparkSession, root: str) -> DataFrame:

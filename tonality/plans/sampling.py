@@ -37,10 +37,10 @@ def split_sizes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def split_class_profile(train: DataFrame, seed: int = 42) -> DataFrame:
     """Rows, raw length totals and training weight per (split, label) after an exact split and
-    oversampling of the training positives."""
+    oversampling of the training positives. ``train`` has one row per key with
+    ``customer_sentiment``, ``label`` and ``chars``, the raw text length."""
     split = sampling.stratified_split(
-        train.select("conv_key", "customer_sentiment", "label",
-                     text_length("conversation").alias("chars")), seed=seed)
+        train.select("conv_key", "customer_sentiment", "label", "chars"), seed=seed)
     is_train = F.col("split") == "train"
     copies = F.when(is_train & (F.col("label") == 0), F.lit(4)).otherwise(F.lit(1))
     per = (split.groupBy("split", "label")
@@ -59,7 +59,10 @@ def split_class_profile(train: DataFrame, seed: int = 42) -> DataFrame:
 
 def split_class_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """After cleaning and an exact split: rows, lengths and training weight per split and class."""
-    return split_class_profile(training_set(spark, root))
+    # The length is taken before de-duplication, so no text is shuffled.
+    rows = corpus.labelled_rows(read_table(spark, root, TRAIN_TABLE)).select(
+        "conv_key", "customer_sentiment", "label", text_length("conversation").alias("chars"))
+    return split_class_profile(corpus.drop_exact_repeats(rows))
 
 
 def oversample_job(spark: SparkSession, root: str) -> DataFrame:
