@@ -40,13 +40,12 @@ def test_length_quantiles_within_rank_error(spark, sf01, con):
 def test_approx_distinct_texts_close_to_exact(spark, sf01, con):
     from tonality.functions.text import normalize_text
     df = spark.read.parquet(f"{sf01}/support_conversations.parquet")
-    exact = {r[0]: r[1] for r in df.where("conversation IS NOT NULL")
-             .groupBy("issue_area").agg({"*": "count"}).collect()}
+    exact = {r[0]: r[1] for r in df.groupBy("issue_area").count().collect()}
     distinct = {r[0]: r[1] for r in df.where("conversation IS NOT NULL")
                 .select("issue_area", normalize_text("conversation").alias("t"))
                 .distinct().groupBy("issue_area").count().collect()}
     out = corpus_jobs.approx_distinct_texts_job(spark, sf01).collect()
     for r in out:
-        assert r.issue_area in exact
+        assert r.n_rows == exact[r.issue_area]
         d = distinct[r.issue_area]
-        assert abs(r.distinct_texts - d) <= max(3, 0.05 * d)
+        assert abs(r.distinct_texts - d) <= max(2, 0.05 * d)
