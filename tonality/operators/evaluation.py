@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonality.functions.arrays import argmax
+from tonality.functions.arrays import argmax, array_sum
 from tonality.functions.labels import CLASSES, is_valid_label, label_id, label_name
 from tonality.operators.corpus import drop_exact_repeats
 
@@ -244,3 +244,23 @@ def model_agreement(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def prediction_names(df: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     return df.withColumn("prediction_name", label_name("prediction", classes))
+
+
+def confidence_calibration(rows: DataFrame, group_cols: Sequence[str] = GROUP,
+                           bins: int = 10, logits_col: str = "logits") -> DataFrame:
+    """How well each model's confidence matches its hit rate.
+
+    Confidence is the softmax probability of the predicted class, ``1 / sum(exp(z - max z))``.
+    Rows fall into ``bins`` equal-width confidence bins over [0, 1] (a confidence of exactly 1
+    joins the last bin). Per group and non-empty bin: rows, mean confidence, accuracy and the
+    absolute gap between the two. ``rows`` are scored rows with ``label`` and ``prediction``;
+    one partial aggregate per group and bin, so a model with most of the rows splits evenly."""
+    z = F.col(logits_col)
+    m = F.array_max(z)
+    conf = F.lit(1.0) / array_sum(F.transform(z, lambda x: F.exp(x - m)))
+    scored = rows.select(*group_cols, "label", "prediction", conf.alias("_conf"))
+    b = F.least(F.floor(F.col("_conf") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per = scored.groupBy(*group_cols, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("_conf").alias("mean_confidence"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    return per.withColumn("gap", F.abs(F.col("mean_confidence") - F.col("accuracy")))

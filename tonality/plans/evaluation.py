@@ -29,6 +29,11 @@ def confusion_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.confusion_matrix(_rows(spark, root), GROUP)
 
 
+def confidence_calibration_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, model and confidence bin: rows, mean confidence, accuracy and their gap."""
+    return ev.confidence_calibration(_rows(spark, root), GROUP)
+
+
 def accuracy_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.accuracy(_counts(spark, root), GROUP)
 
@@ -270,7 +275,19 @@ SELECT bench_run_id, model_name, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n
        avg(m) AS loss_batch_mean, sum(s) / sum(n) AS loss_row_mean, sum(s) AS loss_sum
 FROM b GROUP BY 1, 2"""
 
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH {q.eval_rows()},
+scored AS (SELECT {_G}, label, prediction,
+                  1.0 / list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))) AS conf
+           FROM rows),
+per AS (SELECT {_G}, CAST(least(floor(conf * 10), 9) AS INTEGER) AS bin, count(*) AS n_rows,
+               avg(conf) AS mean_confidence,
+               avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM scored GROUP BY ALL)
+SELECT *, abs(mean_confidence - accuracy) AS gap FROM per"""
+
 ORACLE_SQL = {
+    "confidence_calibration": CONFIDENCE_CALIBRATION_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "accuracy": ACCURACY_SQL,
     "per_class_metrics": PER_CLASS_METRICS_SQL,
