@@ -227,7 +227,9 @@ def _shared_keys(table: pa.Table) -> pa.Table:
 
     def rows() -> Iterator[tuple]:
         for block, bucket, part in zip(blocks, buckets, parts, strict=True):
-            hits = np.intersect1d(part[1:], several)
+            keys = part[1:]
+            near = np.minimum(np.searchsorted(several, keys), len(several) - 1)
+            hits = keys[several[near] == keys] if len(several) else several
             if len(hits):
                 yield block, bucket, hits.tobytes()
 
