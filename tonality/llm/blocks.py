@@ -43,7 +43,7 @@ class WordIds(dict):
 class WordHashes(dict):
     """64-bit hashes of words, the same in every task, remembered up to ``limit`` words."""
 
-    limit = 500_000
+    limit = 150_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:

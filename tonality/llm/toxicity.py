@@ -39,7 +39,7 @@ class SeverityModel:
 class WordFeatures(dict):
     """The two feature numbers of a word: of the word itself and of its beginning."""
 
-    limit = 500_000
+    limit = 100_000
 
     def __missing__(self, word: str) -> tuple[int, int]:
         if len(self) >= self.limit:
