@@ -8,6 +8,7 @@ import pandas as pd
 from tonality.operators.encoders import (embed_pretrained, embed_tokens, encoder_backbone,
                                          encoder_hidden, erf, masked_mean_np,
                                          score_transformer, tanh_head)
+from tonality.operators.tokens import tokenize_whole
 from tonality.operators.training import weights_table
 
 
@@ -124,3 +125,28 @@ def test_embed_tokens(spark):
         raise AssertionError("a sequence longer than the position table must fail")
     except Exception as e:
         assert "longer than" in str(e)
+
+
+def test_long_sequences_are_read_to_their_end(spark):
+    p = tiny()
+    n = len(p["wpe"])
+    a = [i % 11 for i in range(2 * n + 3)]
+    df = spark.createDataFrame([(1, a), (2, [*a[:-1], (a[-1] + 1) % 11]), (3, a[:n])],
+                               "conv_key bigint, input_ids array<int>")
+    got = {r.conv_key: np.array(r.pooled) for r in score_transformer(spark, df, p, 2).collect()}
+    states = [h for low in range(0, len(a), n) for h in loop_forward(p, a[low:low + n], 2)]
+    assert np.allclose(got[1], np.mean(states, axis=0), atol=1e-6)
+    assert not np.allclose(got[1], got[2], atol=1e-6)
+    masked = df.selectExpr("*", "transform(input_ids, x -> 1) AS attention_mask")
+    vecs = embed_pretrained(spark, masked, encoder_backbone(spark.sparkContext.broadcast(p), 2),
+                            window=n)
+    assert all(np.allclose(r.vec, got[r.conv_key], atol=1e-6) for r in vecs.collect())
+
+
+def test_whole_texts_are_tokenised(spark):
+    df = spark.createDataFrame([(1, "word " * 300 + "last"), (2, ""), (3, None)],
+                               "conv_key bigint, processed_text string")
+    rows = {r.conv_key: r for r in tokenize_whole(df, 128).collect()}
+    assert all(len(r.input_ids) == len(r.attention_mask) for r in rows.values())
+    assert len(rows[1].input_ids) == 384 and sum(rows[1].attention_mask) == rows[1].n_tokens > 300
+    assert [len(rows[k].input_ids) for k in (2, 3)] == [128, 128]

@@ -10,6 +10,7 @@ from tonality.sources.workspace import new_folder
 from tonality.streaming.corpus_stream import (daily_sentiment_stream, prepare_stream,
                                               read_daily_sentiment, read_prepared)
 from tonality.streaming.run_monitor import read_run_outcomes, run_monitor_stream
+from tonality.streaming.sinks import compact, read_latest
 
 HIST = "run_id bigint, epoch int, step int, metric string, value double, logged_at timestamp"
 T0 = dt.datetime(2026, 3, 1)
@@ -80,3 +81,39 @@ def test_prepare_and_daily_counts_stream(spark):
               for r in read_daily_sentiment(spark, f"{folder}/daily").collect()}
     assert counts == {("2026-03-01", "neutral"): 1, ("2026-01-30", "negative"): 1,
                       ("2026-03-02", "positive"): 1}
+
+
+def test_daily_counts_take_rows_of_any_age(spark):
+    """Each file is one micro-batch; the third arrives with a row of five days before the first."""
+    folder = new_folder(spark, "test-late")
+    day = dt.timedelta(days=1)
+    rows = [(1, "neutral", "a", T0, T0), (2, "neutral", "b", T0, T0 + 9 * day),
+            (3, "neutral", "c", T0, T0 - 5 * day), (4, "negative", "d", T0, T0 + 10 * day),
+            (1, "neutral", "a", T0, T0)]
+    for row in rows:
+        spark.createDataFrame([row], CORPUS).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    stream = spark.readStream.schema(CORPUS).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+    daily_sentiment_stream(stream, f"{folder}/daily", f"{folder}/ck").awaitTermination()
+    counts = {r.customer_sentiment: r.n
+              for r in read_daily_sentiment(spark, f"{folder}/daily").collect()}
+    assert counts == {"neutral": 3, "negative": 1}
+    key = ["day", "customer_sentiment"]
+    compact(spark, f"{folder}/daily/counts", f"{folder}/compacted", key)
+    assert read_latest(spark, f"{folder}/compacted", key).count() == 2
+
+
+def test_batch_and_stream_agree_on_odd_runs(spark):
+    """A run with a NaN loss at its kept epoch, and one that logged batch losses only."""
+    folder = new_folder(spark, "test-odd-runs")
+    rows = [(1, 0, None, "val_loss", float("nan"), T0), (1, 0, None, "val_f1_macro", 0.5, T0),
+            (2, 0, 0, "batch_loss", 0.9, T0), (2, 1, 0, "batch_loss", 0.8, T0)]
+    frame = spark.createDataFrame(rows, HIST)
+    frame.write.parquet(f"{folder}/in")
+    runs = spark.createDataFrame([(1, 5)], "run_id bigint, patience int")
+    stream = spark.readStream.schema(HIST).parquet(f"{folder}/in")
+    run_monitor_stream(spark, stream, runs, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    want = history.early_stop(history.epoch_history(frame), runs, frame).orderBy("run_id").collect()
+    got = read_run_outcomes(spark, f"{folder}/out").orderBy("run_id").collect()
+    assert [repr(r) for r in got] == [repr(r) for r in want]
+    assert [r.kept_epoch for r in got] == [0, None] and [r.epochs_run for r in got] == [1, 2]
+    assert got[0].kept_val_loss != got[0].kept_val_loss

@@ -53,9 +53,12 @@ def load_weights(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
 # --------------------------------------------------------------------------- token embeddings
 def embed_tokens(encoded: DataFrame, token_table: DataFrame, position_table: DataFrame,
                  key_col: str = "conv_key", ids_col: str = "input_ids",
-                 broadcast_limit: int = 5_000_000) -> DataFrame:
+                 broadcast_limit: int = 5_000_000, windows: bool = False) -> DataFrame:
     """One row per (key, position): token id and ``token vector + position vector``.
 
+    With ``windows``, position vectors start again every time the position table ends, as in a
+    model that reads a long text window by window.
+
     Both tables have (row_idx, vals): row_idx is the token id or the 0-based position. A
     sequence longer than the position table fails. The token table is broadcast only when its
     size (rows x width) is below ``broadcast_limit``; otherwise it is joined by a shuffle."""
@@ -65,11 +68,13 @@ def embed_tokens(encoded: DataFrame, token_table: DataFrame, position_table: Dat
     size = token_table.agg(F.sum(F.size("vals"))).first()[0] or 0
     if size <= broadcast_limit:
         tok = F.broadcast(tok)
-    exploded = encoded.select(
-        key_col, F.posexplode(ids_col).alias("position", "token_id")).withColumn(
-        "position", F.when(F.col("position") < n_pos, F.col("position")).otherwise(
-            F.raise_error(F.lit(f"sequence longer than {n_pos} positions")).cast("int")))
-    return (exploded.join(tok, "token_id").join(F.broadcast(pos), "position")
+    place = F.col("position") % n_pos if windows else F.when(
+        F.col("position") < n_pos, F.col("position")).otherwise(
+        F.raise_error(F.lit(f"sequence longer than {n_pos} positions")).cast("int"))
+    exploded = encoded.select(key_col, F.posexplode(ids_col).alias("position", "token_id"))
+    exploded = exploded.withColumn("_place", place)
+    pos = pos.withColumnRenamed("position", "_place")
+    return (exploded.join(tok, "token_id").join(F.broadcast(pos), "_place")
             .select(key_col, "position", "token_id",
                     F.zip_with("_t", "_p", lambda a, b: a + b).alias("vector")))
 
@@ -144,23 +149,54 @@ def _rebatched(chunks: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
             yield pdf.iloc[start:start + size]
 
 
+def pool_windows(hidden: Callable[[np.ndarray, np.ndarray], np.ndarray], ids: list[np.ndarray],
+                 masks: list[np.ndarray], window: int | None, batch_size: int) -> np.ndarray:
+    """Masked mean of the hidden states over every token of each sequence.
+
+    A sequence is read in consecutive windows of ``window`` tokens (whole when None),
+    ``batch_size`` windows at a time; only sums are kept, so long sequences need no more memory."""
+    parts: dict[int, list[tuple[int, int]]] = {}
+    for row, seq in enumerate(ids):
+        step = window or max(1, len(seq))
+        for start in range(0, len(seq), step):
+            parts.setdefault(min(step, len(seq) - start), []).append((row, start))
+    total, weight = None, np.zeros(len(ids))
+    for length, places in parts.items():
+        for low in range(0, len(places), batch_size):
+            some = places[low:low + batch_size]
+            own = np.array([row for row, _ in some])
+            x = np.stack([ids[row][start:start + length] for row, start in some])
+            mask = np.stack([masks[row][start:start + length] for row, start in some])
+            states = np.asarray(hidden(x, mask), dtype=np.float64)
+            total = np.zeros((len(ids), states.shape[-1])) if total is None else total
+            np.add.at(total, own, (states * mask[..., None]).sum(axis=1))
+            np.add.at(weight, own, mask.sum(axis=1))
+    return total / np.maximum(weight, 1e-9)[:, None]
+
+
+def _arrays(column: pd.Series) -> list[np.ndarray]:
+    return [np.asarray(v, dtype=np.int64) for v in column]
+
+
 def score_transformer(spark: SparkSession, encoded: DataFrame, weights: dict[str, np.ndarray],
                       n_heads: int, key_col: str = "conv_key", ids_col: str = "input_ids",
                       batch_size: int = 16) -> DataFrame:
     """Per row: the encoder's pooled vector (mean over all positions, padding included, as the
-    model was trained) and the tanh head's logits and prediction. Weights are float32 and
-    broadcast once; rows are scored ``batch_size`` at a time."""
+    model was trained) and the tanh head's logits and prediction. A sequence longer than the
+    position table is read in windows of that length and pooled over all of them. Weights are
+    float32 and broadcast once; ``batch_size`` windows are scored at a time."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(weights)
 
     def run(chunks):
         p = shared.value
         for pdf in _rebatched(chunks, batch_size):
-            ids = np.stack([np.asarray(v, dtype=np.int64) for v in pdf[ids_col]])
-            pooled = masked_mean_np(encoder_hidden(p, ids, n_heads), None)
+            ids = _arrays(pdf[ids_col])
+            pooled = pool_windows(lambda x, _: encoder_hidden(p, x, n_heads), ids,
+                                  [np.ones_like(x) for x in ids], len(p["wpe"]), batch_size)
             logits = tanh_head(p, pooled)
             yield pd.DataFrame({key_col: pdf[key_col].to_numpy(),
-                                "pooled": list(pooled.astype(np.float64)),
+                                "pooled": list(pooled),
                                 "logits": list(logits.astype(np.float64)),
                                 "prediction": logits.argmax(axis=1).astype("int32")})
     schema = (f"{key_col} bigint, pooled array<double>, logits array<double>, "
@@ -171,18 +207,19 @@ def score_transformer(spark: SparkSession, encoded: DataFrame, weights: dict[str
 def embed_pretrained(spark: SparkSession, encoded: DataFrame,
                      backbone: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]],
                      key_col: str = "conv_key", ids_col: str = "input_ids",
-                     mask_col: str = "attention_mask", batch_size: int = 16) -> DataFrame:
+                     mask_col: str = "attention_mask", batch_size: int = 16,
+                     window: int | None = None) -> DataFrame:
     """Masked-mean pooled vectors from a frozen backbone. ``backbone`` is a factory called once
     per task in the worker that returns ``f(ids, mask) -> hidden states`` (batch x length x
-    width), for example ``onnx_backbone(path)`` or a closure over broadcast weights."""
+    width), for example ``onnx_backbone(path)`` or a closure over broadcast weights. A backbone
+    that reads ``window`` tokens at most gets longer sequences in windows of that length."""
     ship_package(spark)
 
     def run(chunks):
         model = backbone()
         for pdf in _rebatched(chunks, batch_size):
-            ids = np.stack([np.asarray(v, dtype=np.int64) for v in pdf[ids_col]])
-            mask = np.stack([np.asarray(v, dtype=np.int64) for v in pdf[mask_col]])
-            pooled = masked_mean_np(np.asarray(model(ids, mask), dtype=np.float64), mask)
+            pooled = pool_windows(model, _arrays(pdf[ids_col]), _arrays(pdf[mask_col]), window,
+                                  batch_size)
             yield pd.DataFrame({key_col: pdf[key_col].to_numpy(), "vec": list(pooled)})
     return encoded.select(key_col, ids_col, mask_col).mapInPandas(
         run, f"{key_col} bigint, vec array<double>")

@@ -92,7 +92,7 @@ def early_stop(epochs: DataFrame, runs: DataFrame | None = None,
     logged_src = history if history is not None else epochs
     logged = logged_src.groupBy("run_id").agg(
         F.count_distinct("epoch").cast("int").alias("_logged"))
-    out = per_run.join(logged, "run_id", "left")
+    out = logged.join(per_run, "run_id", "left")
     has_kept = F.col("_kept_epoch").isNotNull()
     return out.select(
         "run_id", F.col("stop_epoch").cast("int").alias("stop_epoch"),

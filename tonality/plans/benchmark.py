@@ -27,12 +27,18 @@ def score_models(spark: SparkSession, test: DataFrame, vecs: DataFrame, head_par
                  batch_size: int = 16) -> DataFrame:
     """Scores the newest vector of every distinct test conversation with each complete head.
 
-    Models whose heads are incomplete are reported (``out/skipped_models`` and the log) and
+    Models of the catalogue whose heads are missing or incomplete, and heads that the catalogue
+    does not list, are reported (``out/skipped_models`` and the log) and
     skipped. Batches are consecutive runs of ``batch_size`` keys in key order. Writes
     ``out/predictions`` and ``out/batch_timings`` (one row per model and batch, with its real
     row count) and returns the predictions."""
     heads = vectors.load_heads(head_params, catalog)
+    listed = {row.model_name for row in catalog.select("model_name").distinct().collect()}
+    for head in heads:
+        if head.name not in listed:
+            head.problems.append("not in the catalogue")
     bad = [(h.name, "; ".join(h.problems)) for h in heads if h.problems]
+    bad += [(name, "no stored head") for name in sorted(listed - {h.name for h in heads})]
     for name, why in bad:
         log.warning("skipping model %s: %s", name, why)
     spark.createDataFrame(bad, "model_name string, problem string").write.mode(
@@ -66,7 +72,8 @@ def evaluate_models(spark: SparkSession, predictions: DataFrame, test: DataFrame
     written to ``out/counts``; from it ``out/confusion_matrix`` and
     ``out/classification_report`` side tables and the comparison table ``out/comparison``
     with throughput joined in. Groups that scored rows or have timings but no evaluation rows
-    are written to ``out/missing_models``. With ``run_log``, the headline metrics are appended
+    are written to ``out/missing_models``, as are catalogued models without any in any run, with
+    a null run. With ``run_log``, the headline metrics are appended
     to the run log (run_id = bench_run_id, metric = model/metric)."""
     rows = ev.evaluation_rows(predictions, test)
     ev.class_counts(rows, GROUP, cells=True).write.mode("overwrite").parquet(f"{out}/counts")
@@ -85,7 +92,10 @@ def evaluate_models(spark: SparkSession, predictions: DataFrame, test: DataFrame
                           "samples_per_second"))
     comparison.write.mode("overwrite").parquet(f"{out}/comparison")
     seen = (predictions.select(*GROUP).unionByName(timings.select(*GROUP)).distinct())
-    seen.join(counts.select(*GROUP), GROUP, "left_anti").write.mode("overwrite").parquet(
+    silent = seen.join(counts.select(*GROUP), GROUP, "left_anti").unionByName(
+        catalog.join(counts, "model_name", "left_anti").select(
+            F.lit(None).cast("bigint").alias("bench_run_id"), "model_name").distinct())
+    silent.write.mode("overwrite").parquet(
         f"{out}/missing_models")
     result = spark.read.parquet(f"{out}/comparison")
     if run_log is not None:

@@ -3,6 +3,8 @@ support-conversation corpora. Every job takes ``(spark, root)`` and returns a Da
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tonality.functions.text import normalize_text, text_length
 from tonality.operators import analysis, corpus, profile
 from tonality.plans import sql_fragments as q
 from tonality.sources.tables import read_table
+from tonality.sources.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 TRAIN_TABLE = "support_conversations"
 TEST_TABLE = "holdout_conversations"
@@ -26,8 +31,18 @@ def _test(spark, root):
 
 def validate_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """Every training row with its label id, status (ok / quarantined) and rejection reason."""
-    return (_train(spark, root).transform(corpus.validate_labels)
-            .select("conv_key", "customer_sentiment", "label", "status", "reason"))
+    return validate_labels(_train(spark, root), new_folder(spark, "validated"))
+
+
+def validate_labels(rows: DataFrame, out: str) -> DataFrame:
+    """Label id, status and rejection reason of each row. Writes the whole quarantined rows with
+    their reasons to ``out/quarantine`` and the number of rows per status to ``out/counts``."""
+    checked = corpus.validate_labels(rows)
+    (checked.where("status = 'quarantined'").select(*rows.columns, "reason")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    checked.groupBy("status").agg(F.count(F.lit(1)).alias("n_rows")).write.mode(
+        "overwrite").parquet(f"{out}/counts")
+    return checked.select("conv_key", "customer_sentiment", "label", "status", "reason")
 
 
 def normalize_text_job(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +56,18 @@ def normalize_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows with an exactly valid label, their class id and the name mapped back from it."""
-    return (_train(spark, root).transform(corpus.encode_labels)
-            .select("conv_key", "customer_sentiment", "label", "label_name"))
+    return encode_labels(_train(spark, root), new_folder(spark, "encoded"))
+
+
+def encode_labels(rows: DataFrame, out: str) -> DataFrame:
+    """Class ids of the rows with an exactly valid label. The number of rows whose label does not
+    map is logged and written to ``out/unmapped``."""
+    unmapped = corpus.count_unmapped(rows)
+    log.info("%d labels do not map to a class", unmapped)
+    rows.sparkSession.createDataFrame([(unmapped,)], "n_unmapped long").write.mode(
+        "overwrite").parquet(f"{out}/unmapped")
+    return corpus.encode_labels(rows).select("conv_key", "customer_sentiment", "label",
+                                             "label_name")
 
 
 def select_required_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tonality.functions.labels import CLASSES, label_name
 from tonality.operators import corpus, evaluation as ev, losses, sampling
@@ -149,6 +150,49 @@ def epoch_loss_job(spark: SparkSession, root: str) -> DataFrame:
     return losses.epoch_loss(_labelled(spark, root), training_class_weights(spark, root))
 
 
+def confident_errors(predictions: DataFrame, test: DataFrame) -> DataFrame:
+    """Wrongly predicted test conversations per run and model, the most confident first.
+
+    Errors are ranked on their ids and confidence alone; the texts join afterwards."""
+    wrong = ev.evaluation_rows(predictions, test).where(F.col("prediction") != F.col("label"))
+    top = F.array_max("logits")
+    confidence = 1 / F.aggregate("logits", F.lit(0.0), lambda total, z: total + F.exp(z - top))
+    order = Window.partitionBy(*GROUP).orderBy(F.round("confidence", 9).desc(), "pred_id")
+    ranked = wrong.select(*GROUP, "pred_id", "conv_key", "prediction",
+                          confidence.alias("confidence")).withColumn(
+        "error_rank", F.row_number().over(order).cast("long"))
+    texts = corpus.drop_exact_repeats(test).select("conv_key", "customer_sentiment", "issue_area",
+                                                   "conversation")
+    return ranked.join(texts, "conv_key").select(
+        *GROUP, "error_rank", "pred_id", "conv_key", "customer_sentiment",
+        label_name("prediction", CLASSES).alias("predicted_sentiment"), "confidence", "issue_area",
+        "conversation")
+
+
+def confident_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    return confident_errors(read_table(spark, root, "predictions"),
+                            read_table(spark, root, "holdout_conversations"))
+
+
+def accuracy_by_length_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and macro F1 per run, model, corpus and band of conversation length. A band starts
+    at a power of two; empty and missing texts have their own."""
+    length = F.char_length("conversation")
+    band = F.when(length == 0, F.lit(0)).otherwise(
+        F.expr("shiftleft(1, length(bin(length(conversation))) - 1)")).cast("int")
+    group = GROUP + ["corpus", "min_length"]
+    parts = []
+    for name, table in (("test", "holdout_conversations"), ("training", "support_conversations")):
+        rows = read_table(spark, root, table).withColumns(
+            {"min_length": band, "corpus": F.lit(name)})
+        parts.append(ev.test_labels(rows, ["corpus", "min_length"]))
+    preds = ev.with_prediction(ev.unique_predictions(read_table(spark, root, "predictions"))
+                               .where("logits is not null")).select(*GROUP, "conv_key", "prediction")
+    counts = ev.class_counts(preds.join(parts[0].unionByName(parts[1]), "conv_key"), group)
+    return counts.select(*group, "n_rows", ev.accuracy_col().alias("accuracy"),
+                         ev.f1_macro().alias("f1_macro"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements restating the metric definitions from per-class counts.
 COUNTS_CTES = f"WITH {q.eval_rows()}, {q.class_counts()}"
@@ -286,7 +330,31 @@ per AS (SELECT {_G}, CAST(least(floor(conf * 10), 9) AS INTEGER) AS bin, count(*
         FROM scored GROUP BY ALL)
 SELECT *, abs(mean_confidence - accuracy) AS gap FROM per"""
 
+CONFIDENT_ERRORS_SQL = f"""WITH {q.eval_rows()},
+wrong AS (SELECT *, 1 / list_sum(list_transform(logits, lambda z: exp(z - list_max(logits))))
+            AS confidence FROM rows WHERE prediction <> label)
+SELECT bench_run_id, model_name, row_number() OVER (PARTITION BY bench_run_id, model_name
+         ORDER BY round(confidence, 9) DESC, pred_id) AS error_rank, pred_id, w.conv_key,
+       customer_sentiment, ['positive', 'neutral', 'negative'][prediction + 1]
+         AS predicted_sentiment, confidence, issue_area, conversation
+FROM wrong w JOIN (SELECT DISTINCT * FROM holdout_conversations) h USING (conv_key)"""
+
+ACCURACY_BY_LENGTH_SQL = f"""WITH {q.PREDICTIONS_ONCE},
+texts AS (SELECT DISTINCT 'test' AS corpus, * FROM holdout_conversations
+          UNION ALL SELECT DISTINCT 'training', * FROM support_conversations),
+rows AS (SELECT p.bench_run_id, p.model_name, corpus, {q.label_case()} AS label,
+                {q.argmax('p.logits')} AS prediction,
+                CAST(CASE WHEN length(conversation) = 0 THEN 0 WHEN conversation IS NOT NULL
+                     THEN 1 << (length(bin(length(conversation))) - 1) END AS INTEGER) AS min_length
+         FROM preds p JOIN texts USING (conv_key)
+         WHERE p.logits IS NOT NULL AND {q.VALID_LABEL}),
+{q.class_counts('bench_run_id, model_name, corpus, min_length')}
+SELECT bench_run_id, model_name, corpus, min_length, n_rows, {q.accuracy()} AS accuracy,
+       {q.macro(q.f1)} AS f1_macro FROM counts"""
+
 ORACLE_SQL = {
+    "confident_errors": CONFIDENT_ERRORS_SQL,
+    "accuracy_by_length": ACCURACY_BY_LENGTH_SQL,
     "confidence_calibration": CONFIDENCE_CALIBRATION_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "accuracy": ACCURACY_SQL,

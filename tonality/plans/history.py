@@ -4,6 +4,8 @@ curves, epoch tables, running bests, early stopping and run summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tonality.operators import history as h
 from tonality.plans import sql_fragments as q
@@ -55,6 +57,25 @@ def run_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return h.run_summary(_history(spark, root), _runs(spark, root))
 
 
+def overfit_gap(hist: DataFrame, runs: DataFrame) -> DataFrame:
+    """Validation loss minus training loss per run and epoch, its change since the last epoch that
+    has one, and the epoch where early stopping ends the run. Takes de-duplicated history."""
+    gap = F.col("val_loss") - F.col("train_loss")
+    gap = F.when(~F.isnan(gap) & (F.abs(gap) != float("inf")), gap)
+    before = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = h.epoch_history(hist, ["train_loss", "val_loss"]).withColumn("loss_gap", gap)
+    rows = rows.withColumn("gap_change", F.col("loss_gap") - F.last(
+        "loss_gap", ignorenulls=True).over(before))
+    stops = h.early_stop(h.epoch_history(hist), runs, hist).select("run_id", "stop_epoch")
+    return rows.join(stops, "run_id", "left").select(
+        "run_id", "epoch", "train_loss", "val_loss", "loss_gap", "gap_change", "stop_epoch")
+
+
+def overfit_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    return overfit_gap(_history(spark, root), _runs(spark, root))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements restating the history rules with plain windows.
 _HIST = "hist AS (SELECT DISTINCT ON (run_id, epoch, step, metric) * FROM run_history)"
@@ -83,13 +104,13 @@ kept AS (SELECT st.run_id, max(CASE WHEN improved AND (stop_epoch IS NULL OR epo
                                     THEN epoch END) AS kept_epoch
          FROM st JOIN stop USING (run_id) GROUP BY 1),
 logged AS (SELECT run_id, count(DISTINCT epoch) AS n FROM hist GROUP BY 1),
-es AS (SELECT k.run_id, CAST(s.stop_epoch AS INTEGER) AS stop_epoch,
+es AS (SELECT l.run_id, CAST(s.stop_epoch AS INTEGER) AS stop_epoch,
               CAST(k.kept_epoch AS INTEGER) AS kept_epoch, e.val_loss AS kept_val_loss,
               e.val_f1_macro AS kept_val_f1_macro,
               CAST(coalesce(s.stop_epoch + 1, l.n) AS INTEGER) AS epochs_run
-       FROM kept k JOIN stop s USING (run_id)
-       LEFT JOIN eh e ON e.run_id = k.run_id AND e.epoch = k.kept_epoch
-       LEFT JOIN logged l ON l.run_id = k.run_id)"""
+       FROM logged l LEFT JOIN kept k ON k.run_id = l.run_id
+       LEFT JOIN stop s ON s.run_id = l.run_id
+       LEFT JOIN eh e ON e.run_id = k.run_id AND e.epoch = k.kept_epoch)"""
 
 LOG_METRICS_SQL = """
 SELECT run_id, epoch, step, metric, arg_min(value, logged_at) AS value, min(logged_at) AS logged_at
@@ -123,7 +144,18 @@ FROM training_runs r LEFT JOIN logged l USING (run_id) LEFT JOIN es USING (run_i
 LEFT JOIN eh e ON e.run_id = r.run_id AND e.epoch = es.kept_epoch
 LEFT JOIN curve c ON c.run_id = r.run_id AND c.epoch = es.kept_epoch"""
 
+OVERFIT_GAP_SQL = f"""WITH {_STOP},
+gaps AS (SELECT run_id, epoch, train_loss, val_loss,
+                CASE WHEN isfinite(val_loss - train_loss) THEN val_loss - train_loss END AS loss_gap
+         FROM eh WHERE train_loss IS NOT NULL OR val_loss IS NOT NULL)
+SELECT g.run_id, g.epoch, train_loss, val_loss, loss_gap,
+       loss_gap - last_value(loss_gap IGNORE NULLS) OVER (
+         PARTITION BY g.run_id ORDER BY g.epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS gap_change, es.stop_epoch
+FROM gaps g LEFT JOIN es USING (run_id)"""
+
 ORACLE_SQL = {
+    "overfit_gap": OVERFIT_GAP_SQL,
     "log_metrics": LOG_METRICS_SQL,
     "thin_steps": THIN_STEPS_SQL,
     "epoch_history": EPOCH_HISTORY_SQL,

@@ -39,29 +39,32 @@ def read_prepared(spark: SparkSession, corpus_path: str) -> DataFrame:
 
 
 def daily_sentiment_stream(export: DataFrame, out_path: str, checkpoint: str,
-                           delay: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Running counts per (UTC day of ``created_at``, sentiment) of labelled conversations.
 
-    Repeated deliveries are exact copies, with the same ``ingested_at``, so they are dropped
-    within an ingestion-time watermark (state stays bounded). Counts are keyed by the day a
-    conversation started, not when it arrived, so late arrivals update earlier days; each
-    micro-batch upserts the changed counts."""
-    valid = export.where(F.col("customer_sentiment").isin("positive", "neutral", "negative"))
-    once = (valid.withWatermark("ingested_at", delay)
-            .dropDuplicatesWithinWatermark(["conv_key"]))
-    counts = (once.groupBy(utc_date("created_at").alias("day"), "customer_sentiment")
-              .agg(F.count(F.lit(1)).alias("n")))
-
+    Keys and labels are kept in a log by day, ``out_path/keys``. Each micro-batch adds its rows
+    and counts the days it touches again, each conversation once, so a row counts however late it
+    arrives and however often. A batch that is replayed replaces what it wrote before."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, out_path)
+        spark = batch.sparkSession
+        valid = batch.where(F.col("customer_sentiment").isin("positive", "neutral", "negative"))
+        keys = valid.select("conv_key", "customer_sentiment", utc_date("created_at").alias("day"))
+        (keys.dropDuplicates(["conv_key"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(f"{out_path}/keys"))
+        log = spark.read.schema("conv_key bigint, customer_sentiment string, day date, "
+                                "batch_id bigint").parquet(f"{out_path}/keys")
+        touched = log.where(F.col("batch_id") == batch_id).select("day").distinct()
+        counts = (log.join(touched, "day", "left_semi").dropDuplicates(["conv_key"])
+                  .groupBy("day", "customer_sentiment").agg(F.count(F.lit(1)).alias("n")))
+        write_batch(counts, batch_id, f"{out_path}/counts")
 
-    w = (counts.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", checkpoint))
+    w = export.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
 def read_daily_sentiment(spark: SparkSession, out_path: str) -> DataFrame:
     """Current counts: the latest update of every (day, sentiment)."""
-    return read_latest(spark, out_path, ["day", "customer_sentiment"]).select(
+    return read_latest(spark, f"{out_path}/counts", ["day", "customer_sentiment"]).select(
         "day", "customer_sentiment", "n")

@@ -3,12 +3,12 @@
 Each micro-batch is written to its own ``batch_id=N`` partition with dynamic overwrite, so a
 batch replayed after a restart replaces its own earlier attempt instead of adding rows. Readers
 take the newest row per key (by a chosen order, then by batch), which gives an upserted table
-without rewriting earlier files; ``compact`` folds the log into one snapshot when it grows.
+without rewriting earlier files; ``compact`` copies the current rows when the log has grown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,6 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
 
 
-def upsert_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that writes each (optionally transformed) batch to ``path``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(transform(df) if transform else df, batch_id, path)
-    return write
-
-
 def read_latest(spark: SparkSession, path: str, key_cols: Sequence[str],
                 order: Sequence[Column] = (), schema: str | None = None) -> DataFrame:
     """The newest row per key across all written batches: greatest ``order`` values first
@@ -39,3 +32,13 @@ def read_latest(spark: SparkSession, path: str, key_cols: Sequence[str],
     rank = F.struct(*order, F.col(BATCH_COL)) if order else F.col(BATCH_COL)
     best = df.groupBy(*key_cols).agg(F.max_by(F.struct(*cols), rank).alias("_r"))
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def compact(spark: SparkSession, path: str, target: str, key_cols: Sequence[str],
+            order: Sequence[Column] = ()) -> int:
+    """Write the newest row per key to a new log at ``target``, under the latest batch number, and
+    return that number. A stream that goes on with ``target`` and its old checkpoint adds later
+    batches to it; the old log stays for readers that still use it."""
+    last = spark.read.parquet(path).agg(F.max(BATCH_COL)).first()[0]
+    write_batch(read_latest(spark, path, key_cols, order), last, target)
+    return last
