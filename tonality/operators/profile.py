@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tonality.functions.arrays import floor_div
 from tonality.functions.text import normalize_text, text_length
+from tonality.sources.workspace import materialize
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -59,7 +60,10 @@ def length_histogram(df: DataFrame, text_col: str = "conversation",
     labels, spanning the global min to max; the last bin includes the max, and when min = max
     every row falls in the middle bin. Bin numbers use exact integer arithmetic."""
     rows = (df.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-            .select(label_col, text_length(text_col).cast("bigint").alias("x")))
+            .groupBy(label_col, text_length(text_col).cast("bigint").alias("x"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    # Texts are read once; the range and the bins come from the few distinct lengths.
+    rows = materialize(rows, "lengths")
     stats = rows.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     lo, hi = stats["lo"], stats["hi"]
     if lo is None:
@@ -70,8 +74,7 @@ def length_histogram(df: DataFrame, text_col: str = "conversation",
         b = F.lit(bins // 2)
     else:
         b = F.least(floor_div((F.col("x") - F.lit(lo)) * F.lit(bins), span), F.lit(bins - 1))
-    counted = rows.groupBy(label_col, b.cast("int").alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"))
+    counted = rows.groupBy(label_col, b.cast("int").alias("bin")).agg(F.sum("n").alias("n"))
     return counted.select(
         label_col, "bin",
         (F.lit(float(lo)) + F.col("bin") * F.lit(span / bins)).alias("bin_lo"),

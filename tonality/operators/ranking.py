@@ -10,6 +10,7 @@ inside their own (partition, bucket) window. The broadcast table has at most
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,16 +43,27 @@ def bucketed_rank(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[
 
 def key_range_bucket(df: DataFrame, key_col: str, rows_per_bucket: int = 1_000_000,
                      min_buckets: int = 64) -> Column:
-    """Equal-width key-range bucket, non-decreasing in the key. Runs one small aggregate for the
-    key range and row count, and sizes buckets to about ``rows_per_bucket`` rows."""
-    row = df.agg(F.min(key_col).alias("lo"), F.max(key_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
-        return F.lit(0)
+    """Key-range bucket, non-decreasing in the key, with about as many rows in each bucket.
+
+    Bounds are approximate quantiles of the key, so outlying or clustered keys leave the buckets
+    even. They are literals in two levels, which keeps the search for a row's bucket short."""
+    n = df.count()
     buckets = max(min_buckets, -(-n // rows_per_bucket))
-    width = (float(hi) - float(lo) + 1.0) / buckets
-    return F.floor((F.col(key_col).cast("double") - F.lit(float(lo))) / F.lit(width)).cast("int")
+    bounds = df.select(F.col(key_col).cast("double").alias("k")).approxQuantile(
+        "k", [i / buckets for i in range(buckets)], 0.25 / buckets)
+    bounds = sorted(set(bounds))
+    if not bounds:
+        return F.lit(0)
+    size = math.isqrt(len(bounds) - 1) + 1
+    groups = [bounds[i:i + size] for i in range(0, len(bounds), size)]
+    key = F.col(key_col).cast("double")
+
+    def passed(values: Column) -> Column:
+        return F.size(F.filter(values, lambda bound: bound <= key))
+
+    group = F.greatest(passed(F.lit([each[0] for each in groups])), F.lit(1))
+    within = F.element_at(F.array(*[F.lit(each) for each in groups]), group)
+    return ((group - 1) * size + passed(within)).cast("int")
 
 
 def key_order_rank(df: DataFrame, order_cols: Sequence[str], part_cols: Sequence[str] = (),

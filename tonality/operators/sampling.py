@@ -82,6 +82,22 @@ def stratified_split(df: DataFrame, class_col: str = "customer_sentiment",
     return whole.select(cols).unionByName(edge.select(cols))
 
 
+def split_by_cuts(rows: DataFrame, keys: DataFrame, class_col: str = "customer_sentiment",
+                  key_col: str = "conv_key", val_share: float = 0.2, seed: int = 42,
+                  split_col: str = "split") -> DataFrame:
+    """The labels of ``stratified_split`` for wide rows, without shuffling or copying them.
+
+    ``keys`` holds class and key of the rows, each key once. Only it is split; the last validation
+    row of each class in the split's order is its cut, and rows are compared with their class's
+    cut. Repeats of a key get the same label."""
+    place = F.struct(hash52(F.lit(seed), F.col(key_col)).alias("h"), F.col(key_col).alias("k"))
+    split = stratified_split(keys.select(class_col, key_col), class_col, key_col, val_share, seed)
+    cuts = split.where(F.col(split_col) == "validation").groupBy(class_col).agg(
+        F.max(place).alias("_cut"))
+    return rows.join(F.broadcast(cuts), class_col, "left").withColumn(
+        split_col, F.when(place <= F.col("_cut"), "validation").otherwise("train")).drop("_cut")
+
+
 # --------------------------------------------------------------------------- rebalance
 def oversample(df: DataFrame, class_col: str = "label", rare_value=0, extra_copies: int = 3,
                copy_col: str = "copy") -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.functions.arrays import floor_div
+from tonality.functions.labels import CLASSES
 from tonality.operators import corpus, evaluation as ev, scoring, vectors
 from tonality.operators.ranking import key_order_rank
 from tonality.plans import sql_fragments as q
 from tonality.plans.evaluation import COUNTS_CTES
 from tonality.plans.vectors import HEADS_CTES, LATEST_CTE
-from tonality.sources.run_log import append_metrics
+from tonality.sources.run_log import append_metrics, read_run_log
 from tonality.sources.tables import read_table
 from tonality.sources.workspace import new_folder
 
@@ -73,7 +74,7 @@ def evaluate_models(spark: SparkSession, predictions: DataFrame, test: DataFrame
     ``out/classification_report`` side tables and the comparison table ``out/comparison``
     with throughput joined in. Groups that scored rows or have timings but no evaluation rows
     are written to ``out/missing_models``, as are catalogued models without any in any run, with
-    a null run. With ``run_log``, the headline metrics are appended
+    a null run. With ``run_log``, all benchmark metrics are appended
     to the run log (run_id = bench_run_id, metric = model/metric)."""
     rows = ev.evaluation_rows(predictions, test)
     ev.class_counts(rows, GROUP, cells=True).write.mode("overwrite").parquet(f"{out}/counts")
@@ -99,18 +100,49 @@ def evaluate_models(spark: SparkSession, predictions: DataFrame, test: DataFrame
         f"{out}/missing_models")
     result = spark.read.parquet(f"{out}/comparison")
     if run_log is not None:
-        metrics = ["accuracy", "f1_weighted", "f1_macro", "positive_f1"]
-        entries = F.array(*[F.struct(F.lit(m).alias("m"), F.col(m).cast("double").alias("v"))
-                            for m in metrics])
-        long = (result.select("bench_run_id", "model_name", F.explode(entries).alias("e"))
-                .select(F.col("bench_run_id").alias("run_id"), F.lit(0).alias("epoch"),
-                        F.lit(None).cast("int").alias("step"),
-                        F.concat_ws("/", "model_name", "e.m").alias("metric"),
-                        F.col("e.v").alias("value"), F.current_timestamp().alias("logged_at")))
-        append_metrics(spark, long, run_log)
+        append_metrics(spark, run_log_entries(benchmark_metrics(counts, timings)), run_log)
     return result
 
 
+def benchmark_metrics(counts: DataFrame, timings: DataFrame) -> DataFrame:
+    """Every metric of each run and model as (bench_run_id, model_name, metric, value): accuracy,
+    F1 averages, precision, recall and F1 of each class, and speed where batches were timed."""
+    wide = ev.accuracy(counts, GROUP).join(ev.f1_averages(counts, GROUP), GROUP).join(
+        ev.throughput(timings, GROUP), GROUP, "left")
+    names = ["accuracy", "f1_weighted", "f1_macro", "time_per_batch_ms", "time_per_sample_ms",
+             "samples_per_second"]
+    overall = wide.select(*GROUP, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in names]))
+        .alias("m"))
+    by_class = ev.per_class_metrics(counts, GROUP).select(*GROUP, F.explode(F.array(*[
+        F.struct(F.concat_ws("_", "class_name", F.lit(name)).alias("metric"),
+                 F.col(name).alias("value")) for name in ("precision", "recall", "f1")])).alias("m"))
+    return overall.unionByName(by_class).select(*GROUP, "m.metric", "m.value").where(
+        "value is not null")
+
+
+def run_log_entries(metrics: DataFrame) -> DataFrame:
+    """Benchmark metrics as run-log deliveries: run_id = bench_run_id, metric = model/metric."""
+    return metrics.select(
+        F.col("bench_run_id").alias("run_id"), F.lit(0).alias("epoch"),
+        F.lit(None).cast("int").alias("step"),
+        F.concat_ws("/", "model_name", "metric").alias("metric"), "value",
+        F.current_timestamp().alias("logged_at"))
+
+
+def log_benchmark_job(spark: SparkSession, root: str) -> DataFrame:
+    """Appends every metric of each benchmarked model to a run log and reads them back."""
+    path = new_folder(spark, "benchmark-log")
+    rows = ev.evaluation_rows(read_table(spark, root, "predictions"),
+                              read_table(spark, root, "holdout_conversations"))
+    append_metrics(spark, run_log_entries(benchmark_metrics(
+        ev.class_counts(rows, GROUP), read_table(spark, root, "batch_timings"))), path)
+    return read_run_log(spark, path).select(
+        F.col("run_id").alias("bench_run_id"),
+        F.regexp_extract("metric", "^(.*)/([^/]*)$", 1).alias("model_name"),
+        F.regexp_extract("metric", "^(.*)/([^/]*)$", 2).alias("metric"), "value")
+
+
 def evaluate_models_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "evaluation")
     return evaluate_models(spark, read_table(spark, root, "predictions"),
@@ -146,7 +178,22 @@ SELECT c.bench_run_id, c.model_name, coalesce(m.display_name, c.model_name) AS d
 FROM counts c LEFT JOIN model_catalog m USING (model_name)
 LEFT JOIN speed s ON s.bench_run_id = c.bench_run_id AND s.model_name = c.model_name"""
 
+_BENCHMARK_METRICS = {
+    "accuracy": q.accuracy(), "f1_weighted": q.weighted(q.f1), "f1_macro": q.macro(q.f1),
+    **{f"{name}_{metric.__name__}": metric(c) for c, name in enumerate(CLASSES)
+       for metric in (q.precision, q.recall, q.f1)}}
+_SPEED_METRICS = {"time_per_batch_ms": "1000 * avg(seconds)",
+                  "time_per_sample_ms": "1000 * sum(seconds) / sum(n_rows)",
+                  "samples_per_second": "sum(n_rows) / sum(seconds)"}
+LOG_BENCHMARK_SQL = COUNTS_CTES + " " + " UNION ALL ".join(
+    [f"SELECT bench_run_id, model_name, '{name}' AS metric, {value} AS value FROM counts"
+     for name, value in _BENCHMARK_METRICS.items()]
+    + [f"SELECT bench_run_id, model_name, '{name}', {value} FROM batch_timings "
+       "SEMI JOIN counts USING (bench_run_id, model_name) WHERE NOT is_warmup GROUP BY 1, 2"
+       for name, value in _SPEED_METRICS.items()])
+
 ORACLE_SQL = {
+    "log_benchmark": LOG_BENCHMARK_SQL,
     "score_models": SCORE_MODELS_SQL,
     "evaluate_models": EVALUATE_MODELS_SQL,
 }

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.functions.labels import CLASSES
+from tonality.functions.labels import CLASSES, is_valid_label
 from tonality.functions.text import normalize_text, text_length
 from tonality.operators import analysis, corpus, profile
 from tonality.plans import sql_fragments as q
@@ -158,6 +158,30 @@ def monthly_sentiment_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis.monthly_sentiment_trend(corpus.training_rows(_train(spark, root)))
 
 
+def sentiment_words(rows: DataFrame) -> DataFrame:
+    """Per word and class, the conversations with the word and how typical it is of the class.
+
+    ``lift`` is the class's share of the conversations with the word over its share of all. Each
+    conversation sends a word once, and counts of a word in all classes come from one aggregate."""
+    valid = corpus.drop_exact_repeats(rows.where(is_valid_label("customer_sentiment", CLASSES)))
+    sizes = {r[0]: r[1] for r in valid.groupBy("customer_sentiment").count().collect()}
+    words = valid.select("customer_sentiment", F.explode(F.array_distinct(F.split(
+        normalize_text("conversation"), " "))).alias("word")).where("word != ''")
+    counts = words.groupBy("word").agg(*[
+        F.count_if(F.col("customer_sentiment") == name).alias(name) for name in CLASSES])
+    total, every = sum(sizes.values()), sum(F.col(name) for name in CLASSES)
+    by_class = F.explode(F.array(*[F.struct(
+        F.lit(name).alias("customer_sentiment"), F.col(name).alias("n_conversations"),
+        (F.col(name) / every / (sizes.get(name, 0) / max(total, 1) or 1.0)).alias("lift"))
+        for name in CLASSES]))
+    return counts.select("word", by_class.alias("c")).select("word", "c.*").where(
+        "n_conversations > 0")
+
+
+def sentiment_words_job(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_words(_train(spark, root))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the tables, restating each job's result.
 
@@ -281,7 +305,17 @@ SELECT CAST(month AS DATE) AS month, issue_area, count(*) AS n_rows,
        count_if(label = 2) / count(*) AS neg_share, count_if(label = 0) / count(*) AS pos_share
 FROM m GROUP BY 1, 2"""
 
+SENTIMENT_WORDS_SQL = f"""WITH {q.TRAIN_ROWS},
+words AS (SELECT DISTINCT conv_key, customer_sentiment,
+                 unnest(string_split({q.normalized('conversation')}, ' ')) AS word FROM train),
+counts AS (SELECT word, customer_sentiment, count(*) AS n FROM words WHERE word <> '' GROUP BY 1, 2),
+sizes AS (SELECT customer_sentiment, count(*) AS size FROM train GROUP BY 1)
+SELECT word, customer_sentiment, n AS n_conversations,
+       (n / sum(n) OVER (PARTITION BY word)) / (size / (SELECT count(*) FROM train)) AS lift
+FROM counts JOIN sizes USING (customer_sentiment)"""
+
 ORACLE_SQL = {
+    "sentiment_words": SENTIMENT_WORDS_SQL,
     "validate_labels": VALIDATE_LABELS_SQL,
     "normalize_text": NORMALIZE_TEXT_SQL,
     "encode_labels": ENCODE_LABELS_SQL,

@@ -33,11 +33,12 @@ def prepare_corpus(spark: SparkSession, train: DataFrame, test: DataFrame, out:
     Returns the written corpus."""
     corpus.require_columns(train, "conversation", "customer_sentiment")
     corpus.require_columns(test, "conversation", "customer_sentiment")
-    checked = corpus.validate_labels(corpus.drop_exact_repeats(train))
-    (checked.where(F.col("status") == "quarantined").drop("label", "status")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    good = checked.where(F.col("status") == "ok").drop("label", "status", "reason")
-    split = sampling.stratified_split(good, "customer_sentiment", "conv_key", val_share, seed)
+    checked = corpus.validate_labels(train)
+    (corpus.drop_exact_repeats(checked.where(F.col("status") == "quarantined"))
+     .drop("label", "status").write.mode("overwrite").parquet(f"{out}/quarantine"))
+    good = corpus.drop_exact_repeats(checked.where(F.col("status") == "ok"))
+    split = sampling.split_by_cuts(good.drop("label", "status", "reason"), good,
+                                   val_share=val_share, seed=seed)
     cols = list(train.columns)
     train_out = split.select(*cols, text_length("conversation").alias("text_length"),
                              normalize_text("conversation").alias("processed_text"), "split")
