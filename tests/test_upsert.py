@@ -5,7 +5,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tonality.operators.upsert import apply_batches, read_progress, read_target
+from tonality.operators.upsert import _within, apply_batches, read_progress, read_target
+from tonality.sources.tables import read_table
 from tonality.sources.workspace import new_folder
 
 SCHEMA = "conv_key bigint, text string, ingested_at timestamp"
@@ -53,3 +54,13 @@ def test_resume_and_reapply_match_one_run(spark):
     assert apply_batches(spark, src, resumed, batch, "conv_key", "ingested_at",
                          batches_per_commit=2, commits_per_snapshot=2) == 0
     assert _table(spark, resumed) == expected
+
+
+def test_commits_filter_the_scan(spark, sf01):
+    source = read_table(spark, sf01, "support_conversations").withColumn("_batch", F.lit(1))
+    batches = [{"low": 1_770_000_000_000_000, "high": 1_771_000_000_000_000}]
+    rows = _within(source, "ingested_at", True, batches)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(ingested_at" in pushed and "LessThanOrEqual" in pushed
+    assert 0 < rows.count() < source.count()

@@ -83,16 +83,19 @@ def apply_batches(spark: SparkSession, source: DataFrame, target: str, batch: Co
     cols = source.columns
     tagged = source.withColumn("_batch", batch)
     version, last, snapshot = read_progress(spark, target)
-    pending = tagged.select("_batch").distinct()
+    is_time = source.schema[order_col].dataType.typeName() == "timestamp"
+    order = F.unix_micros(order_col) if is_time else F.col(order_col)
+    pending = tagged.groupBy("_batch").agg(F.min(order).alias("low"), F.max(order).alias("high"))
     if last is not None:
         pending = pending.where(F.col("_batch") > F.lit(last))
-    todo = [r[0] for r in pending.orderBy("_batch").collect()]
+    todo = pending.orderBy("_batch").collect()
     commits = 0
     for i in range(0, len(todo), batches_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
-        chunk = todo[i:i + batches_per_commit]
-        rows = keep_latest(tagged.where(F.col("_batch").between(chunk[0], chunk[-1]))
+        chunk = [r["_batch"] for r in todo[i:i + batches_per_commit]]
+        rows = keep_latest(_within(tagged, order_col, is_time, todo[i:i + batches_per_commit])
+                           .where(F.col("_batch").between(chunk[0], chunk[-1]))
                            .select(*cols), key_col, order_col)
         version += 1
         (rows.withColumn("v", F.lit(version)).write.mode("overwrite")
@@ -111,5 +114,16 @@ def apply_batches(spark: SparkSession, source: DataFrame, target: str, batch: Co
     return commits
 
 
+def _within(tagged: DataFrame, order_col: str, is_time: bool, batches: list) -> DataFrame:
+    """Rows in the range of ``order_col`` that the batches span. Unlike a condition on the computed
+    batch, this one reaches the scan, so a commit need not read the whole source again."""
+    lows, highs = [r["low"] for r in batches], [r["high"] for r in batches]
+    if None in lows:
+        return tagged
+    low, high = (F.timestamp_micros(F.lit(v)) if is_time else F.lit(v)
+                 for v in (min(lows), max(highs)))
+    return tagged.where(F.col(order_col).isNull() | F.col(order_col).between(low, high))
+
+
 def _sql_type(df: DataFrame, col: str) -> str:
     return df.schema[col].dataType.simpleString()

@@ -56,6 +56,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+#: Names of the folders that this process wrote with ``materialize``.
+_MATERIALIZED: set[str] = set()
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet under the workspace and return a reader of it.
 
@@ -66,5 +70,17 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, job)
+    _MATERIALIZED.add(path.rpartition("/")[2])
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a table that ``materialize`` wrote in this process and that no
+    other DataFrame needs any more. Any other table is left alone."""
+    folders = {file.rpartition("/")[0] for file in df.inputFiles()}
+    for folder in folders:
+        if folder.rpartition("/")[2] in _MATERIALIZED:
+            sc = df.sparkSession.sparkContext
+            path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
