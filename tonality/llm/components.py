@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.sources.workspace import materialize
+from tonality.sources.workspace import discard, materialize
 
 
 def join_items(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,8 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = materialize(_hang(both).where("a != b").distinct(), "links")
-        links = materialize(_hang(links).where("a != b").distinct(), "links")
+        larger = _hang(both)
+        discard(links)
+        links = _hang(larger)
+        discard(larger)
         before, state = state, _state(links)
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -47,10 +49,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _hang(links: DataFrame) -> DataFrame:
     """Hang on the least neighbour of each node ``a`` (itself included) its neighbours ``b`` that
-    are larger than that neighbour, and the node itself."""
+    are larger than that neighbour, and the node itself. The result is written."""
     least = materialize(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least")
     moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.where("a > b").unionByName(least.select("a", F.col("least").alias("b")))
+    moved = moved.where("a > b").unionByName(least.select("a", F.col("least").alias("b")))
+    moved = materialize(moved.where("a != b").distinct(), "links")
+    discard(least)
+    return moved
 
 
 def _state(links: DataFrame) -> tuple:
