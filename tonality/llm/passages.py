@@ -345,10 +345,12 @@ def _compared(table: pa.Table, windows: Windows) -> Iterator[tuple]:
                                     text[ranges(starts[some], segments["size"][some]
                                                 .astype(np.int64))], windows))
     blocks, spans = (np.concatenate(each) for each in zip(*found, strict=True))
+    if not len(blocks):
+        return
     order = np.argsort(blocks, kind="stable")
     blocks, spans = blocks[order], spans[order]
-    heads = np.flatnonzero(run_starts(blocks)) if len(blocks) else np.zeros(0, np.int64)
-    for low, high in zip(heads, np.append(heads[1:], len(blocks)), strict=True) if len(heads) else ():
+    heads = np.flatnonzero(run_starts(blocks))
+    for low, high in zip(heads, np.append(heads[1:], len(blocks)), strict=True):
         yield int(blocks[low]), zstandard.compress(spans[low:high].tobytes(), 1)
 
 
