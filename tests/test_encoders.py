@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 
 from tonality.operators.encoders import (embed_pretrained, embed_tokens, encoder_backbone,
                                          encoder_hidden, erf, masked_mean_np,

@@ -3,8 +3,6 @@ repeated files gives the batch result."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tonality.operators import history
 from tonality.sources.workspace import new_folder
 from tonality.streaming.corpus_stream import (daily_sentiment_stream, prepare_stream,

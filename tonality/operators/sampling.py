@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tonality.functions.arrays import floor_div
 from tonality.functions.hashing import hash52, hash_bucket, unit_hash
-from tonality.functions.labels import CLASSES
 from tonality.operators.ranking import bucket_offsets, bucketed_rank, key_order_rank
 from tonality.sources.workspace import materialize
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tonality.operators import history as h
-from tonality.plans import sql_fragments as q
 from tonality.sources.run_log import append_metrics, read_run_log
 from tonality.sources.tables import read_table
 from tonality.sources.workspace import new_folder
