@@ -25,16 +25,22 @@ def remaining(rows, width, split, join):
     return found
 
 
+#: One block for all rows, then many small ones without and with crowded minimisers.
+BLOCKS = [{}, {"block_bytes": 4000}, {"block_bytes": 4000, "crowd": 2}]
+
+
+@pytest.mark.parametrize("blocks", BLOCKS)
 @pytest.mark.parametrize("width", [50, 20])
-def test_passages_of_words(docs, texts, width):
-    rows = drop_repeated_passages(docs, width=width).collect()
+def test_passages_of_words(docs, texts, width, blocks):
+    rows = drop_repeated_passages(docs, width=width, **blocks).collect()
     found = Counter((r.doc_id, r.kept_text.encode(), r.n_words, r.n_removed, r.n_passages)
                     for r in rows)
     assert found == remaining(texts, width, bytes.split, b" ".join)
 
 
-def test_strings_of_bytes(docs, texts):
-    rows = drop_repeated_bytes(docs).collect()
+@pytest.mark.parametrize("blocks", BLOCKS)
+def test_strings_of_bytes(docs, texts, blocks):
+    rows = drop_repeated_bytes(docs, **blocks).collect()
     found = Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows)
     assert found == remaining(texts, 50, list, bytes)
 

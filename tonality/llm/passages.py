@@ -9,6 +9,8 @@ minimisers:
 2. Every bucket answers with the minimisers that occur in more than one document.
 3. For those alone, a block packs each run of windows with one minimiser as one string and
    sends it to the bucket. Equal strings of one block travel once, from the smallest document.
+   A minimiser that very many blocks hold would crowd its bucket with different strings. Its
+   windows travel one by one instead, as 128-bit digests that spread them over all buckets.
 4. Every bucket groups equal windows and reports those that start in a smaller document too.
 5. Every block unites the reported windows and cuts them out of its texts.
 
@@ -30,8 +32,12 @@ from pyspark.sql import functions as F
 from tonality.llm.blocks import ranges, run_starts, utf8
 from tonality.sources.workspace import ship_package
 
-#: Text bytes of one block and, before packing, of the texts whose minimisers share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+#: Text bytes of one block.
+BLOCK_BYTES = 4 << 20
+#: Blocks whose volume of text, before packing, makes one bucket of minimisers.
+BUCKET_BLOCKS = 4
+#: Blocks that must hold a minimiser for it to count as crowded.
+CROWD = 256
 #: Symbols and text bytes that are worked on at once within a block or a bucket.
 PIECE_BYTES = 1 << 20
 
@@ -70,7 +76,8 @@ class Windows:
     join: Callable[[Sequence, np.ndarray], bytes]
 
 
-def cut_shared_passages(docs: DataFrame, windows: Windows) -> DataFrame:
+def cut_shared_passages(docs: DataFrame, windows: Windows, block_bytes: int = BLOCK_BYTES,
+                        crowd: int = CROWD) -> DataFrame:
     """Texts without the symbols of windows that also start in a document with a smaller id.
 
     ``docs`` has the columns doc_id (long) and text. Returns doc_id, kept (binary), n_symbols,
@@ -78,7 +85,7 @@ def cut_shared_passages(docs: DataFrame, windows: Windows) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks, n_buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
+    n_blocks, n_buckets = size // block_bytes + 1, size // (BUCKET_BLOCKS * block_bytes) + 1
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
 
     def report(table: pa.Table) -> pa.Table:
@@ -86,14 +93,18 @@ def cut_shared_passages(docs: DataFrame, windows: Windows) -> DataFrame:
                       {"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary()})
 
     def pack(table: pa.Table, answers: pa.Table) -> pa.Table:
-        wanted = _wanted(answers, n_buckets)
-        rows = _packed(_pieces(table, windows), wanted, n_buckets, windows, _block(table)) \
-            if len(wanted) else iter(())
+        wanted, crowded = _wanted(answers, n_buckets)
+        rows = _packed(_pieces(table, windows), wanted, crowded, n_buckets, windows,
+                       _block(table)) if len(wanted) else iter(())
         return _table(rows, {"block": pa.int32(), "bucket": pa.int32(), "segments": pa.binary(),
                              "packed": pa.binary()})
 
+    def answer(table: pa.Table) -> pa.Table:
+        return _table(_shared_keys(table, crowd),
+                      {"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary()})
+
     def compare(table: pa.Table) -> pa.Table:
-        return _table(_compared(table, windows), {"block": pa.int32(), "spans": pa.binary()})
+        return _table(_compared(table, n_buckets, windows), {"block": pa.int32(), "spans": pa.binary()})
 
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
         return _table(_remaining(table, spans, windows),
@@ -101,8 +112,7 @@ def cut_shared_passages(docs: DataFrame, windows: Windows) -> DataFrame:
                        "n_removed": pa.int64(), "n_spans": pa.int64()})
 
     reports = blocks.groupBy("block").applyInArrow(report, "block int, bucket int, keys binary")
-    answers = reports.groupBy("bucket").applyInArrow(
-        _shared_keys, "block int, bucket int, keys binary")
+    answers = reports.groupBy("bucket").applyInArrow(answer, "block int, bucket int, keys binary")
     segments = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         pack, "block int, bucket int, segments binary, packed binary")
     spans = segments.groupBy("bucket").applyInArrow(compare, "block int, spans binary")
@@ -215,81 +225,123 @@ def _keys(minima: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets, ((minima // np.uint64(n_buckets)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _shared_keys(table: pa.Table) -> pa.Table:
-    """The keys of a bucket that occur in several documents, sent back to their blocks."""
+def _shared_keys(table: pa.Table, crowd: int) -> Iterator[tuple]:
+    """The keys of a bucket that occur in several documents, sent back to their blocks: those of
+    at least ``crowd`` blocks, then the others."""
     parts = [np.frombuffer(keys, np.uint32) for keys in table.column("keys").to_pylist()]
     every = np.concatenate([np.unique(part[1:]) for part in parts])
     every.sort()
-    several = np.concatenate([every[1:][every[1:] == every[:-1]],
-                              *(part[1:1 + part[0]] for part in parts)])
-    several = np.unique(several)
+    several = np.unique(np.concatenate([_repeated(every, 2),
+                                        *(part[1:1 + part[0]] for part in parts)]))
+    crowded = _repeated(every, crowd)
     blocks, buckets = (table.column(name).to_pylist() for name in ("block", "bucket"))
-
-    def rows() -> Iterator[tuple]:
-        for block, bucket, part in zip(blocks, buckets, parts, strict=True):
-            keys = part[1:]
-            near = np.minimum(np.searchsorted(several, keys), len(several) - 1)
-            hits = keys[several[near] == keys] if len(several) else several
-            if len(hits):
-                yield block, bucket, hits.tobytes()
-
-    return _table(rows(), {"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary()})
-
-
-def _wanted(answers: pa.Table, n_buckets: int) -> np.ndarray:
-    """Bucket and key of each shared minimiser of a block, as one sorted number."""
-    parts = [np.frombuffer(keys, np.uint32).astype(np.uint64) * np.uint64(n_buckets)
-             + np.uint64(bucket)
-             for bucket, keys in zip(answers.column("bucket").to_pylist(),
-                                     answers.column("keys").to_pylist(), strict=True)]
-    return np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
-
-
-def _packed(pieces: Iterator[Piece], wanted: np.ndarray, n_buckets: int, windows: Windows,
-            block: int) -> Iterator[tuple]:
-    """Runs of windows with one shared minimiser, as strings by bucket. Of equal strings, only
-    those of the smallest document travel; the others are known to be removed."""
-    found, texts = [], []
+    for block, bucket, part in zip(blocks, buckets, parts, strict=True):
+        hits = part[1:][_among(part[1:], several)]
+        if len(hits):
+            first = _among(hits, crowded)
+            yield block, bucket, b"".join((np.uint32(first.sum()).tobytes(),
+                                           hits[first].tobytes(), hits[~first].tobytes()))
+
+
+def _repeated(values: np.ndarray, times: int) -> np.ndarray:
+    """The distinct sorted values that occur at least ``times`` times."""
+    last = values[times - 1:]
+    return np.unique(last[last == values[:len(last)]])
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Marks the values that are among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _wanted(answers: pa.Table, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shared minimisers of a block and the crowded ones among them, each with bucket and key
+    as one number, sorted."""
+    shared, crowded = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for bucket, part in zip(answers.column("bucket").to_pylist(),
+                            answers.column("keys").to_pylist(), strict=True):
+        part = np.frombuffer(part, np.uint32)
+        codes = part[1:].astype(np.uint64) * np.uint64(n_buckets) + np.uint64(bucket)
+        shared.append(codes)
+        crowded.append(codes[:part[0]])
+    return np.sort(np.concatenate(shared)), np.sort(np.concatenate(crowded))
+
+
+def _packed(pieces: Iterator[Piece], wanted: np.ndarray, crowded: np.ndarray, n_buckets: int,
+            windows: Windows, block: int) -> Iterator[tuple]:
+    """Runs of windows with one shared minimiser, as strings by bucket, and the windows of crowded
+    minimisers, as digests in buckets of their own after the others.
+
+    Of equal strings, only those of the smallest document travel. The others are known to be
+    removed; only their places pass through a bucket, which the block's number chooses.
+    """
+    found = []
     for piece in pieces:
-        owners = piece.owners[piece.places]
-        heads = np.flatnonzero(run_starts(piece.minima) | run_starts(owners))
+        heads = np.flatnonzero(run_starts(piece.minima) | run_starts(piece.owners[piece.places]))
         runs = np.diff(np.append(heads, len(piece.places)))
         buckets, keys = _keys(piece.minima[heads], n_buckets)
         codes = keys.astype(np.uint64) * np.uint64(n_buckets) + buckets.astype(np.uint64)
-        hit = wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
-        heads, runs, codes = heads[hit], runs[hit], codes[hit]
-        first = piece.places[heads]
-        start = piece.symbols.starts[first]
-        end = piece.symbols.ends[first + runs + windows.width - 2]
-        sums = np.append(np.uint64(0), np.cumsum(piece.grams, dtype=np.uint64))
-        segments = np.zeros(len(heads), SEGMENT)
-        segments["key"], segments["id"] = keys[hit], piece.ids[owners[heads]]
-        segments["print"] = sums[first + runs + windows.width - windows.gram] - sums[first]
-        segments["doc"] = owners[heads] + piece.first_doc
-        before = np.cumsum(piece.symbols.counts) - piece.symbols.counts
-        segments["first"] = first - before[owners[heads]]
-        segments["windows"], segments["size"] = runs, end - start
-        found.append((segments, buckets[hit]))
-        texts.append(piece.symbols.packed[ranges(start, end - start)])
+        alone = _among(codes, crowded)
+        hit = _among(codes, wanted) & ~alone
+        found.append((*_strings(piece, heads[hit], runs[hit], keys[hit], windows), buckets[hit]))
+        if alone.any():
+            segments, text = _digests(piece, ranges(heads[alone], runs[alone]), windows)
+            spread = (segments["print"] % np.uint64(n_buckets)).astype(np.int64)
+            found.append((segments, text, n_buckets + spread))
     if not found:
         return
-    segments, buckets = (np.concatenate(each) for each in zip(*found, strict=True))
-    text = np.concatenate(texts)
+    segments, text, buckets = (np.concatenate(each) for each in zip(*found, strict=True))
     copies = _copies(segments, text)
     starts = np.cumsum(segments["size"], dtype=np.int64) - segments["size"]
+    buckets[copies] = block % n_buckets
+    for name in ("key", "print", "id", "size"):
+        segments[name][copies] = 0
     order = np.lexsort((segments["key"], copies, buckets))
     heads = np.flatnonzero(run_starts(buckets[order]))
     for low, high in zip(heads, np.append(heads[1:], len(order)), strict=True):
         own = order[low:high]
-        sent = own[~copies[own]]
-        packed = text[ranges(starts[sent], segments["size"][sent].astype(np.int64))].tobytes()
-        part = segments[own]
-        part["size"][copies[own]] = 0
-        columns = b"".join(part[name].tobytes() for name in SEGMENT.names)
+        packed = text[ranges(starts[own], segments["size"][own].astype(np.int64))].tobytes()
+        columns = b"".join(segments[name][own].tobytes() for name in SEGMENT.names)
         yield (block, int(buckets[own[0]]), zstandard.compress(columns, 1),
                zstandard.compress(packed, 3))
 
 
+def _strings(piece: Piece, heads: np.ndarray, runs: np.ndarray, keys: np.ndarray,
+             windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """One segment for each run of windows, and their texts in a row."""
+    first = piece.places[heads]
+    start = piece.symbols.starts[first]
+    end = piece.symbols.ends[first + runs + windows.width - 2]
+    sums = np.append(np.uint64(0), np.cumsum(piece.grams, dtype=np.uint64))
+    segments = _segments(piece, first)
+    segments["key"], segments["windows"], segments["size"] = keys, runs, end - start
+    segments["print"] = sums[first + runs + windows.width - windows.gram] - sums[first]
+    return segments, piece.symbols.packed[ranges(start, end - start)]
+
+
+def _digests(piece: Piece, members: np.ndarray,
+             windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """One segment for each window; half of its digest is the print, the other half the text."""
+    first = piece.places[members]
+    segments = _segments(piece, first)
+    segments["print"] = _gram_hashes(piece.symbols.hashes, windows.width)[first]
+    segments["windows"], segments["size"] = 1, 8
+    rest = _gram_hashes(piece.grams, windows.width - windows.gram + 1)[first]
+    return segments, rest.view(np.uint8)
+
+
+def _segments(piece: Piece, first: np.ndarray) -> np.ndarray:
+    """Segments that start at the symbols ``first``, with their documents and places there."""
+    owners = piece.owners[first]
+    segments = np.zeros(len(first), SEGMENT)
+    segments["id"], segments["doc"] = piece.ids[owners], owners + piece.first_doc
+    before = np.cumsum(piece.symbols.counts) - piece.symbols.counts
+    segments["first"] = first - before[owners]
+    return segments
+
+
 def _copies(segments: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Marks segments whose string is that of a segment in a document with a smaller id."""
     sizes = segments["size"].astype(np.int64)
@@ -309,8 +361,9 @@ def _copies(segments: np.ndarray, text: np.ndarray) -> np.ndarray:
     return copies
 
 
-def _compared(table: pa.Table, windows: Windows) -> Iterator[tuple]:
-    """The windows of a bucket that start in a smaller document too, by block."""
+def _compared(table: pa.Table, n_buckets: int, windows: Windows) -> Iterator[tuple]:
+    """The windows of a bucket that start in a smaller document too, by block. Digests, in the
+    buckets from ``n_buckets`` on, are equal or not as a whole."""
     segments, texts, blocks = [], [], []
     for block, packed, text in zip(*(table.column(name).to_pylist()
                                      for name in ("block", "segments", "packed")), strict=True):
@@ -330,7 +383,8 @@ def _compared(table: pa.Table, windows: Windows) -> Iterator[tuple]:
     open_ = np.flatnonzero(~removed)
     removed[open_] = _copies(segments[open_], text)
     found = [(blocks[removed], _spans(segments[removed]))]
-    open_ = np.flatnonzero(~removed)
+    digests = table.column("bucket")[0].as_py() >= n_buckets
+    open_ = np.flatnonzero(~removed & (not digests))
     order = open_[np.lexsort((segments["id"][open_], segments["key"][open_]))]
     heads = np.flatnonzero(run_starts(segments["key"][order]))
     counts = np.diff(np.append(heads, len(order)))

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.llm.blocks import WordHashes, WordIds, run_starts
-from tonality.llm.passages import Symbols, Windows, cut_shared_passages
+from tonality.llm.passages import BLOCK_BYTES, CROWD, Symbols, Windows, cut_shared_passages
 from tonality.sources.tables import read_table
 
 _HASHES = WordHashes()
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           width: int = 50) -> DataFrame:
+                           width: int = 50, block_bytes: int = BLOCK_BYTES,
+                           crowd: int = CROWD) -> DataFrame:
     """Texts without the words of any ``width``-word window that an earlier document holds too.
 
     Words are runs of characters other than ASCII white space. A window is removed if its words
@@ -28,6 +29,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     n_passages (maximal removed runs of words), one row per input row. A null text counts as
     empty. Rows that repeat an id and a text are one document and treated alike; a row without
     an id is compared with nothing and stays whole. Other columns are not read.
+
+    Texts are worked on in blocks of about ``block_bytes``. ``crowd`` is the number of blocks that
+    must hold a minimiser before its windows are spread over all buckets. Neither changes results.
     """
     def group(text: bytes, room: np.ndarray, places: np.ndarray) -> np.ndarray:
         return sort_windows(WordIds().of(text.split()), places, width)
@@ -35,7 +39,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
     windows = Windows(width, min(8, width), _read_words, group, bytes.split, _join_words)
-    return cut_shared_passages(rows, windows).select(
+    return cut_shared_passages(rows, windows, block_bytes, crowd).select(
         "doc_id", F.col("kept").cast("string").alias("kept_text"),
         F.col("n_symbols").alias("n_words"), "n_removed", F.col("n_spans").alias("n_passages"))
 

@@ -6,13 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.llm.passages import Symbols, Windows, cut_shared_passages
+from tonality.llm.passages import BLOCK_BYTES, CROWD, Symbols, Windows, cut_shared_passages
 from tonality.llm.suffixes import refine
 from tonality.sources.tables import read_table
 
 
 def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        width: int = 50) -> DataFrame:
+                        width: int = 50, block_bytes: int = BLOCK_BYTES,
+                        crowd: int = CROWD) -> DataFrame:
     """Texts without the bytes of any ``width``-byte string that an earlier document holds too.
 
     A text is its UTF-8 bytes. A string is removed if it also starts somewhere in a document with
@@ -24,6 +25,9 @@ def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column:
     n_spans (maximal removed runs), one row per input row. A null text counts as empty. Rows that
     repeat an id and a text are one document and treated alike; a row without an id is compared
     with nothing and stays whole. Other columns are not read. ``width`` is at least 16.
+
+    Texts are worked on in blocks of about ``block_bytes``. ``crowd`` is the number of blocks that
+    must hold a minimiser before its windows are spread over all buckets. Neither changes results.
     """
     def group(text: bytes, room: np.ndarray, places: np.ndarray) -> np.ndarray:
         return sort_suffixes(np.frombuffer(text, np.uint8), room, places, width)
@@ -31,7 +35,7 @@ def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
     windows = Windows(width, width // 2, _read_bytes, group, _bytes, _join_bytes)
-    return cut_shared_passages(rows, windows).select(
+    return cut_shared_passages(rows, windows, block_bytes, crowd).select(
         "doc_id", "kept", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans")
 
 
