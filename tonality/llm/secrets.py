@@ -28,11 +28,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run of 16 or more is found at its start, as shorter runs never hold one.
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A name, an assignment sign and a quoted or bare value, in source code, YAML, JSON, INI or shell.
-_PAIR = re.compile(r"""(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]{0,99})["'\])]{0,2}[\x20\t]*"""
-                   r"""(?::=|=>|(?<![=!<>])=(?!=)|:)[\x20\t]*"""
-                   r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>]+))""",
-                   re.ASCII)
+#: A name and an assignment sign, in source code, YAML, JSON, INI, shell or a URL.
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*+")
+_ASSIGNED = re.compile(rf"""(?<![A-Za-z0-9_.-])({_NAME.pattern})(?:\\*["'\])]){{0,2}}[\x20\t]*"""
+                       r"""(?::=|=>|(?<![=!<>])=(?!=)|:)[\x20\t]*""")
+#: A value in quotes, which are escaped if the value is part of another quoted one.
+_QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'"""
+                     r"""|(\\+["'])(.*?)(?<!\\)\3""")
+#: The end of a bare value: a delimiter, an escaped quote or the next parameter of a URL.
+_BARE_END = re.compile(r"""[\s"'`,;(){}\[\]<>]|\\+["']|&(?:amp;)?[A-Za-z_][A-Za-z0-9_.-]*+=|\Z""",
+                       re.ASCII)
 #: How strongly a part of a name says that its value is secret.
 NAME_SCORES = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2,
                "apikey": 3, "accesskey": 3, "privatekey": 3, "signingkey": 3, "encryptionkey": 3,
@@ -70,7 +75,7 @@ def scan_text(text: str, least_score: float = 5.0) -> list[Finding]:
 
 
 def _secret_literals(text: str, least_score: float) -> list[tuple[int, int]]:
-    """Places of literals whose name and value score enough together.
+    """Places of literals whose name and value score enough together, without those inside others.
 
     Each pair gives its name a literal. A bare value that names an earlier or later constant
     stands for that constant's literals, so ``key = X`` makes the literal of ``X`` one of ``key``.
@@ -78,12 +83,12 @@ def _secret_literals(text: str, least_score: float) -> list[tuple[int, int]]:
     literals: dict[str, set[tuple[int, int]]] = {}
     aliases: list[tuple[str, str]] = []
     scores: dict[str, int] = {}
-    for match in _PAIR.finditer(text):
-        name, group = match[1], match.lastindex
-        literals.setdefault(name, set()).add(match.span(group))
-        scores[name] = name_score(name)
-        if group == 4:
-            aliases.append((name, match[4]))
+    for name, start, end, bare in _pairs(text):
+        literals.setdefault(name, set()).add((start, end))
+        if name not in scores:
+            scores[name] = name_score(name)
+        if bare and (value := _NAME.match(text, start)) and value.end() == end:
+            aliases.append((name, value[0]))
     best: dict[tuple[int, int], int] = {}
     targets: dict[str, list[str]] = {}
     for name, value in aliases:
@@ -100,9 +105,37 @@ def _secret_literals(text: str, least_score: float) -> list[tuple[int, int]]:
             fresh = [each for each in targets.get(current, ()) if each not in seen]
             seen.update(fresh)
             open_ += fresh
-    return [span for span, score in best.items()
-            if text[slice(*span)] not in literals
-            and score + literal_score(text[slice(*span)]) >= least_score]
+    found, reach = [], 0
+    for start, end in sorted(best, key=lambda span: (span[0], -span[1])):
+        value = text[start:end] if end > reach else ""
+        if value and value not in literals and (
+                best[start, end] + literal_score(value) >= least_score):
+            found.append((start, end))
+            reach = end
+    return found
+
+
+def _pairs(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """Names with the start and end of their values, and whether these are bare.
+
+    The search goes on at the start of each value, so pairs inside values are found as well, such
+    as those of a log line, a URL or a connection string.
+    """
+    closing: set[int] = set()
+    bare_end = -1
+    for match in _ASSIGNED.finditer(text):
+        start = match.end()
+        if start in closing:
+            continue
+        if quoted := _QUOTED.match(text, start):
+            span = quoted.span(quoted.lastindex)
+            closing.add(span[1])
+            yield match[1], *span, False
+            continue
+        if start > bare_end:
+            bare_end = _BARE_END.search(text, start).start()
+        if start < bare_end:
+            yield match[1], start, bare_end, True
 
 
 def name_score(name: str) -> int:
