@@ -1,8 +1,9 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from tonality.llm import lattice_dedup
 from tonality.llm.components import join_items
-from tonality.llm.lattice_dedup import (lattice_neighbours, near_duplicate_vectors,
+from tonality.llm.lattice_dedup import (grouped_entries, lattice_neighbours, near_duplicate_vectors,
                                         nearest_lattice_point)
 
 
@@ -38,6 +39,16 @@ def test_links_match_all_cosines(spark, monkeypatch):
     assert found[906] == (1, 906) and found[907] == (1, 906) and found[None] == (0, None)
 
 
+def test_groups_stay_small_when_many_vectors_share_cells(spark, monkeypatch):
+    monkeypatch.setattr(lattice_dedup, "TILE", 10)
+    monkeypatch.setattr(lattice_dedup, "GROUP", 2000)
+    hashed = spark.range(400).select(F.col("id").alias("owner"),
+                                     F.sequence(F.lit(1), F.lit(12)).cast("array<long>").alias("cells"))
+    sizes = grouped_entries(hashed).groupBy("group").agg(F.sum(F.size("entries")).alias("n")).collect()
+    assert sum(r.n for r in sizes) == 400 * 12 * 40
+    assert max(r.n for r in sizes) < 4 * 2000
+
+
 def test_recall_close_to_the_limit(spark):
     random = np.random.default_rng(5)
     a = random.normal(size=(400, 64))

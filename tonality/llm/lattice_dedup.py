@@ -17,7 +17,9 @@ from tonality.sources.workspace import materialize, ship_package
 
 #: Vectors of a cell that one task compares with each other; larger cells are cut into tiles.
 TILE = 2048
-#: Cell entries per group of rows handed to a worker.
+#: Tiles on each side of a block, whose pairs of tiles go to one group, so vectors travel less often.
+BLOCK = 4
+#: Cell entries per group of rows handed to a worker, about.
 GROUP = 50_000
 #: Pairs of one tile that are checked at once.
 BAND = 256
@@ -109,19 +111,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
 
     hashed = materialize(distinct.mapInArrow(
         hash_cells, "owner long, copies long, cells array<long>, unit binary"), "cells")
-    entries = hashed.select("owner", F.explode(F.array_distinct("cells")).alias("cell"))
-    sizes = entries.groupBy("cell").count().where("count > 1").select(
-        "cell", F.ceil(F.col("count") / TILE).cast("int").alias("tiles"))
-    n_groups = hashed.count() * tables * (probes + 1) // GROUP + 1
-    tiled = entries.join(materialize(sizes, "cells"), "cell").withColumn(
-        "part", F.pmod(F.xxhash64("owner"), "tiles").cast("int"))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = tiled.select("owner", F.struct(
-        "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "part").alias("entry"))
-    grouped = tiled.withColumn("group", F.pmod(F.xxhash64("entry.cell", "entry.low", "entry.high"),
-                                               F.lit(n_groups)))
-    grouped = grouped.groupBy("owner", "group").agg(F.collect_list("entry").alias("entries"))
+    grouped = grouped_entries(hashed)
 
     def compare(table: pa.Table) -> pa.Table:
         return _compared(table, least_cosine)
@@ -141,6 +131,29 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
         F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
+def grouped_entries(hashed: DataFrame) -> DataFrame:
+    """Deals the cells that vectors share out to groups, as owner, group and entries.
+
+    An entry is a vector in a pair of tiles of a cell. A vector of a large cell has one for each
+    tile, so the number of groups follows that of the entries; a group then stays near ``GROUP``
+    of them, however many vectors meet in one cell.
+    """
+    entries = hashed.select("owner", F.explode(F.array_distinct("cells")).alias("cell"))
+    sizes = materialize(entries.groupBy("cell").count().where("count > 1").select(
+        "cell", "count", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")), "cells")
+    n_entries = sizes.agg(F.sum(F.col("count") * F.col("tiles"))).first()[0] or 0
+    tiled = entries.join(sizes.drop("count"), "cell").withColumn(
+        "part", F.pmod(F.xxhash64("owner"), "tiles").cast("int"))
+    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiled = tiled.select("owner", F.struct(
+        "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "part").alias("entry"))
+    block = [F.floor(F.col(f"entry.{side}") / BLOCK) for side in ("low", "high")]
+    grouped = tiled.withColumn("group", F.pmod(F.xxhash64("entry.cell", *block),
+                                               F.lit(n_entries // GROUP + 1)))
+    return grouped.groupBy("owner", "group").agg(F.collect_list("entry").alias("entries"))
+
+
 def _hashed(batch: pa.RecordBatch, tables: int, parts: int, spread: float, probes: int,
             seed: int) -> Iterator[pa.RecordBatch]:
     """Cell codes and unit vectors, for the vectors of each length."""
