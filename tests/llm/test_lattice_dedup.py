@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from tonality.llm import lattice_dedup
 from tonality.llm.components import join_items
-from tonality.llm.lattice_dedup import (grouped_entries, lattice_neighbours, near_duplicate_vectors,
-                                        nearest_lattice_point)
+from tonality.llm.lattice_dedup import (grouped_entries, lattice_cells, lattice_neighbours,
+                                        near_duplicate_vectors, nearest_lattice_point)
 
 
 def test_decoding_finds_the_nearest_point():
@@ -39,6 +39,21 @@ def test_links_match_all_cosines(spark, monkeypatch):
     assert found[906] == (1, 906) and found[907] == (1, 906) and found[None] == (0, None)
 
 
+def test_vectors_of_every_length_are_linked_in_the_cell_at_the_origin(spark, monkeypatch):
+    monkeypatch.setattr(lattice_dedup, "TILE", 20)
+    vectors = []
+    for length in (30, 31, 32):
+        unit = np.random.default_rng(length).normal(size=(20_000, length))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        vectors += list(unit[lattice_cells(unit, 0, 2, 0.55, 3, 7)[:, 0] == 0][:3])
+    assert len(vectors) == 9
+    rows = [(i, (vector * scale).tolist()) for i, vector in enumerate(vectors) for scale in (1, 3)]
+    rows = [(2 * i + n % 2, vector) for n, (i, vector) in enumerate(rows)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(frame).collect()}
+    assert found == {i: (1, i - i % 2) for i, _ in rows}
+
+
 def test_groups_stay_small_when_many_vectors_share_cells(spark, monkeypatch):
     monkeypatch.setattr(lattice_dedup, "TILE", 10)
     monkeypatch.setattr(lattice_dedup, "GROUP", 2000)

@@ -177,7 +177,8 @@ def _hashed(batch: pa.RecordBatch, tables: int, parts: int, spread: float, probe
 
 def _compared(table: pa.Table, least_cosine: float) -> pa.Table:
     """Links found in a group of cells: per vector the linked rows counted here, and one vector
-    of its group."""
+    of its group. Vectors of different lengths can meet in a cell, and each length is compared
+    apart."""
     table = table.combine_chunks()
     owners = table.column("owner").to_numpy()
     copies = table.column("copies").to_numpy()
@@ -188,9 +189,10 @@ def _compared(table: pa.Table, least_cosine: float) -> pa.Table:
     lists = table.column("entries").combine_chunks()
     rows = np.repeat(np.arange(len(owners)), np.diff(lists.offsets.to_numpy()))
     cell, low, high, part = (lists.flatten().field(i).to_numpy() for i in range(4))
-    order = np.lexsort((part, high, low, cell))
+    order = np.lexsort((part, lengths[rows], high, low, cell))
     rows, cell, low, high, part = (each[order] for each in (rows, cell, low, high, part))
-    heads = np.flatnonzero(run_starts(cell) | run_starts(low) | run_starts(high))
+    heads = np.flatnonzero(run_starts(cell) | run_starts(low) | run_starts(high)
+                           | run_starts(lengths[rows]))
     ends = np.append(heads[1:], len(rows))
     labels, counts = np.arange(len(owners)), np.zeros(len(owners), np.int64)
     links = []
@@ -198,12 +200,9 @@ def _compared(table: pa.Table, least_cosine: float) -> pa.Table:
         if end - start < 2:
             continue
         own = rows[start:end]
-        if len(set(lengths[own].tolist())) > 1:
-            own = own[lengths[own] == lengths[own[0]]]
-        length = int(lengths[own[0]])
-        vectors = unit[starts[own][:, None] + np.arange(length)]
+        vectors = unit[starts[own][:, None] + np.arange(lengths[own[0]])]
         across = low[start] != high[start]
-        side = part[start:start + len(own)] if across else None
+        side = part[start:end] if across else None
         for band in range(0, len(own), BAND):
             a, b = np.nonzero(vectors[band:band + BAND] @ vectors.T >= least_cosine)
             a += band
