@@ -68,8 +68,15 @@ def test_one_document_of_each_group_stays(docs, texts):
     kept = keep_first_of_group(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert 5 not in ids and 9 not in ids and ids.count(3) == 2 and {2, 4, 7, 12} <= set(ids)
-    assert ids.count(None) == 2
+    assert 5 not in ids and 9 not in ids and ids.count(3) == 1 and {2, 4, 7, 12} <= set(ids)
+    assert ids.count(None) == 0 and ids.count(8) == 1
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    a, b, c = (" ".join(f"{word}{i}" for i in range(80)) for word in ("river", "stone", "table"))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c), (None, a)]
+    kept = keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in kept) == [(-1, c), (1, a), (2, b)]
 
 
 def test_no_rows(no_docs):

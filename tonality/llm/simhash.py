@@ -180,11 +180,18 @@ def _children(values: np.ndarray, bit: int, pairs: np.ndarray, budget: int) -> n
 
 
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have the smallest doc_id among their near
-    duplicates. Rows that repeat a doc_id are one document; rows without one stay."""
-    groups = near_duplicates(fingerprints(docs))
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row, with all its columns, of each group of near duplicates: that with the smallest
+    doc_id. Rows without a doc_id come last.
+
+    Ids may be missing or repeated, so each row gets a key of its own, which decides between rows
+    with one id. The keyed rows are written once, as keys made anew could differ."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
+    prints = fingerprints(rows, "_row").withColumnRenamed("doc_id", "_row")
+    groups = near_duplicates(prints.join(rows.select("_row", "doc_id"), "_row")
+                             .select(place, "fingerprint"))
+    later = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def simhash_job(spark: SparkSession, root: str) -> DataFrame:
