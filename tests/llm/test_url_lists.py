@@ -34,6 +34,20 @@ def test_entries_count_while_they_are_active(spark):
     assert judge_captures(frame.where("false"), entries).count() == 0
 
 
+def test_entries_are_written_like_captures(spark):
+    entries = spark.createDataFrame([
+        ("a.org/Private", "block", "add", day(1)), ("WWW.B.org", "block", "add", day(1)),
+        ("www.c.org", "block", "add", day(1)), ("c.org", "block", "remove", day(2)),
+        ("www.net", "block", "add", day(1)), ("D.org/x/", "block", "add", day(1))],
+        "pattern string, kind string, action string, dated timestamp")
+    urls = ["http://a.org/Private/1", "http://a.org/private/1", "http://www.b.org/", "http://b.org",
+            "http://c.org", "http://www.net/1", "http://e.net", "http://d.org/x/y"]
+    captures = spark.createDataFrame([(i, url, day(3)) for i, url in enumerate(urls)],
+                                     "capture_id long, url string, fetched_at timestamp")
+    rows = judge_captures(captures, entries).where("blocked").collect()
+    assert sorted(r.capture_id for r in rows) == [0, 2, 3, 5, 7]
+
+
 def test_patterns(spark):
     row = spark.range(1).select(url_patterns(F.lit("https://www.a.b.org/en/news/?q")).alias("p"))
     assert row.first().p == ["a.b.org", "b.org", "org", "a.b.org/en", "a.b.org/en/news"]

@@ -8,10 +8,13 @@ from pyspark.sql.window import Window
 
 _PARTS = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)(?::[0-9]*)?(/[^?#]*)?"
 
+#: A final dot, and a leading ``www.`` unless only a top-level domain follows.
+_TRIMMED = r"^www\.(?=[^.]+\.[^.])|\.$"
+
 
 def url_host(url: Column) -> Column:
     """Lower-cased host of an absolute URL without user, port and leading ``www.``; null if none."""
-    host = F.regexp_replace(F.lower(F.regexp_extract(url, _PARTS, 1)), r"^www\.|\.$", "")
+    host = F.regexp_replace(F.lower(F.regexp_extract(url, _PARTS, 1)), _TRIMMED, "")
     return F.when(host != "", host)
 
 
@@ -29,6 +32,14 @@ def url_patterns(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>"))))
 
 
+def list_pattern(pattern: Column) -> Column:
+    """A list pattern in the form of ``url_patterns``: the host as ``url_host`` gives it, and the
+    path, whose case counts as in URLs. Null if there is no host."""
+    host = url_host(F.concat(F.lit("http://"), pattern))
+    steps = F.filter(F.split(F.regexp_extract(pattern, "^[^/]*/(.*)", 1), "/"), lambda each: each != "")
+    return F.when(host.isNotNull(), F.concat_ws("/", host, steps))
+
+
 def active_intervals(entries: DataFrame) -> DataFrame:
     """Validity intervals of dated list entries, as pattern, kind, since and until (exclusive,
     null while the entry is still active).
@@ -39,10 +50,11 @@ def active_intervals(entries: DataFrame) -> DataFrame:
     or date are ignored.
     """
     order = Window.partitionBy("pattern", "kind").orderBy("dated", "action")
-    known = entries.select("pattern", "kind", "action", "dated").dropna().distinct()
+    known = entries.select(list_pattern(F.col("pattern")).alias("pattern"), "kind", "action",
+                           "dated").dropna().distinct()
     spans = known.withColumn("until", F.lead("dated").over(order))
     return spans.where("action = 'add' and (until is null or until > dated)").select(
-        F.lower("pattern").alias("pattern"), "kind", F.col("dated").alias("since"), "until")
+        "pattern", "kind", F.col("dated").alias("since"), "until")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
