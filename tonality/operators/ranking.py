@@ -41,17 +41,28 @@ def bucketed_rank(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[
             .drop("_bucket", "_offset"))
 
 
+def key_bounds(df: DataFrame, key_col: str, rows_per_bucket: int = 1_000_000,
+               min_buckets: int = 64) -> list[float]:
+    """Lowest keys of ranges with about as many rows each; very common keys are among them."""
+    n = df.count()
+    buckets = max(min_buckets, -(-n // rows_per_bucket))
+    bounds = df.select(F.col(key_col).cast("double").alias("k")).approxQuantile(
+        "k", [i / buckets for i in range(buckets)], 0.25 / buckets)
+    return sorted(set(bounds))
+
+
 def key_range_bucket(df: DataFrame, key_col: str, rows_per_bucket: int = 1_000_000,
                      min_buckets: int = 64) -> Column:
     """Key-range bucket, non-decreasing in the key, with about as many rows in each bucket.
 
     Bounds are approximate quantiles of the key, so outlying or clustered keys leave the buckets
-    even. They are literals in two levels, which keeps the search for a row's bucket short."""
-    n = df.count()
-    buckets = max(min_buckets, -(-n // rows_per_bucket))
-    bounds = df.select(F.col(key_col).cast("double").alias("k")).approxQuantile(
-        "k", [i / buckets for i in range(buckets)], 0.25 / buckets)
-    bounds = sorted(set(bounds))
+    even."""
+    return range_bucket(key_col, key_bounds(df, key_col, rows_per_bucket, min_buckets))
+
+
+def range_bucket(key_col: str, bounds: Sequence[float]) -> Column:
+    """Number of the range that holds the key. The sorted bounds are literals in two levels, which
+    keeps the search for a row's bucket short."""
     if not bounds:
         return F.lit(0)
     size = math.isqrt(len(bounds) - 1) + 1

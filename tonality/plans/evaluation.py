@@ -6,12 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tonality.functions.labels import CLASSES, label_name
 from tonality.operators import corpus, evaluation as ev, losses, sampling
+from tonality.operators.ranking import bucketed_rank, key_bounds, key_range_bucket, range_bucket
 from tonality.plans import sql_fragments as q
 from tonality.sources.tables import read_table
+from tonality.sources.workspace import materialize
 
 GROUP = ["bench_run_id", "model_name"]
 
@@ -153,14 +154,19 @@ def epoch_loss_job(spark: SparkSession, root: str) -> DataFrame:
 def confident_errors(predictions: DataFrame, test: DataFrame) -> DataFrame:
     """Wrongly predicted test conversations per run and model, the most confident first.
 
-    Errors are ranked on their ids and confidence alone; the texts join afterwards."""
+    Errors are ranked on their ids and confidence alone, in ranges of the confidence and, where many
+    share one, of the id; the texts join afterwards."""
     wrong = ev.evaluation_rows(predictions, test).where(F.col("prediction") != F.col("label"))
     top = F.array_max("logits")
     confidence = 1 / F.aggregate("logits", F.lit(0.0), lambda total, z: total + F.exp(z - top))
-    order = Window.partitionBy(*GROUP).orderBy(F.round("confidence", 9).desc(), "pred_id")
-    ranked = wrong.select(*GROUP, "pred_id", "conv_key", "prediction",
-                          confidence.alias("confidence")).withColumn(
-        "error_rank", F.row_number().over(order).cast("long"))
+    errors = wrong.select(*GROUP, "pred_id", "conv_key", "prediction",
+                          confidence.alias("confidence"), F.struct(*GROUP).alias("group"))
+    errors = materialize(errors.withColumn("level", F.round("confidence", 9)), "errors")
+    bounds = key_bounds(errors, "level")
+    bucket = F.struct(-range_bucket("level", bounds), F.when(
+        F.col("level").isin(bounds), key_range_bucket(errors, "pred_id") + 1).otherwise(0))
+    ranked = bucketed_rank(errors, ["group"], [F.col("level").desc(), "pred_id"], bucket,
+                           "error_rank").withColumn("error_rank", (F.col("error_rank") + 1).cast("long"))
     texts = corpus.drop_exact_repeats(test).select("conv_key", "customer_sentiment", "issue_area",
                                                    "conversation")
     return ranked.join(texts, "conv_key").select(
