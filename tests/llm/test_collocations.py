@@ -47,11 +47,12 @@ def rows():
             ("en", "q " * 5000), ("en", "z" * 10000)]
 
 
-@pytest.mark.parametrize("limits,slots", [
-    (Limits(), 1 << 27), (Limits(200, 50, 60), 1 << 15), (Limits(1000, 300, 10_000), 1 << 15)])
-def test_matches_plain_counts(spark, rows, limits, slots):
+@pytest.mark.parametrize("limits,filter_bits", [
+    (Limits(), 27), (Limits(200, 50, 60), 15), (Limits(1000, 300, 10_000), 16)])
+def test_matches_plain_counts(spark, rows, limits, filter_bits):
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
-    result = find_collocations(docs, least_count=8, top=60, slots=slots, limits=limits)
+    result = find_collocations(docs, least_count=8, top=60, filter_bits=filter_bits,
+                               limits=limits)
     assert result.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     wanted = expected(rows, 8, 60)
     assert len(wanted) > 100 and sorted(map(tuple, result.collect())) == wanted
