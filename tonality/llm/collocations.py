@@ -184,7 +184,7 @@ def _are_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _word_lists(batches: Iterable[pa.RecordBatch], size: int,
-                overlap: int) -> Iterator[tuple[str, list[bytes], int]]:
+                overlap: int) -> Iterator[tuple[str, pa.Array, int]]:
     """The words of the texts by language, with a full stop between pieces, in lists from about
     ``size`` bytes. A list that goes on with a text begins with the last ``overlap`` words of the one
     before, whose number comes with it."""
@@ -199,12 +199,24 @@ def _word_lists(batches: Iterable[pa.RecordBatch], size: int,
             while start < len(text):
                 stop = text.find(b" ", start + size)
                 stop = len(text) if stop < 0 else stop
-                words = last + text[start:stop].replace(b".", b" . ").split()
+                words = _split(b"".join([*last, text[start:stop].replace(b".", b" . "), b" "]))
                 yield lang, words, len(last)
-                last = words[-overlap:] if overlap else []
+                last = words[max(len(words) - overlap, 0):].to_pylist()
                 start = stop
 
 
+def _split(text: bytes) -> pa.Array:
+    """The words of a text that ends with a blank, each with one blank after it."""
+    data = np.frombuffer(text, np.uint8)
+    keep = data != 32
+    keep[1:] |= keep[:-1].copy()
+    data = data[keep]
+    ends = np.flatnonzero(data == 32) + 1
+    offsets = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class _Vocabulary:
     """Numbers the words of all languages; 0 is the full stop."""
 
@@ -213,10 +225,12 @@ class _Vocabulary:
         self.listed: list[tuple[str, bytes, int]] = [("", b".", 0)]
         self._hashes = np.zeros(0, np.uint64)
 
-    def number(self, lang: str, words: list[bytes]) -> np.ndarray:
+    def number(self, lang: str, words: pa.Array) -> np.ndarray:
         if lang not in self.by_lang:
             self.by_lang[lang] = _Words(lang, self.listed)
-        return np.fromiter(map(self.by_lang[lang].__getitem__, words), np.int64, len(words))
+        coded = words.dictionary_encode()
+        known = map(self.by_lang[lang].__getitem__, coded.dictionary.to_pylist())
+        return np.fromiter(known, np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
 
     def hashes(self, ids: np.ndarray) -> np.ndarray:
         """The hash of each word and its language, as ``xxhash64(lang, word)`` in SQL gives it."""
@@ -226,15 +240,16 @@ class _Vocabulary:
 
 
 class _Words(dict):
-    """Numbers the words of one language."""
+    """Numbers the words of one language, which come with a blank after them."""
 
     def __init__(self, lang: str, listed: list[tuple[str, bytes, int]]) -> None:
-        super().__init__({b".": 0})
+        super().__init__({b". ": 0})
         self.lang, self.listed = lang, listed
         self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.listed)
+        word = word[:-1]
         self.listed.append((self.lang, word, xxhash.xxh64_intdigest(word, self.seed)))
         return number
 
@@ -244,35 +259,34 @@ class _Counter:
 
     def __init__(self, longest: int, limits: Limits, pairs: np.ndarray | None) -> None:
         self.longest, self.limits, self.pairs = longest, limits, pairs
+        self._restart()
+
+    def _restart(self) -> None:
         self.trie, self.vocabulary = PhraseTrie(), _Vocabulary()
+        self.words = np.zeros(0, np.int64)
 
-    def add(self, lang: str, words: list[bytes], carried: int) -> None:
+    def add(self, lang: str, words: pa.Array, carried: int) -> None:
         """Counts the phrases of a list, except those within its first ``carried`` words."""
         ids = self.vocabulary.number(lang, words)
-        keys = ids.astype("<u4").tobytes()
-        starts = np.flatnonzero(ids)
-        numbers = ids[starts]
         if self.pairs is None:
-            self._count(keys, starts, numbers, 1)
+            counts = np.bincount(ids, minlength=len(self.vocabulary.listed))
+            counts[:len(self.words)] += self.words
+            self.words = counts
             return
         joined = np.append((ids[:-1] > 0) & (ids[1:] > 0) & _are_marked(
             self.pairs, _pair_hashes(self.vocabulary.hashes(ids))), False)
+        keys = ids.astype("<u4").tobytes()
+        starts = np.flatnonzero(ids)
+        numbers = ids[starts]
         for length in range(2, self.longest + 1):
             inside = joined[starts + length - 2]
             starts, numbers = starts[inside], numbers[inside]
             numbers = numbers * len(self.vocabulary.listed) + ids[starts + length - 1]
-            fresh = starts + length > carried
-            numbers = self._count(keys, starts, numbers, length, fresh)
-
-    def _count(self, keys: bytes, starts: np.ndarray, numbers: np.ndarray, length: int,
-               fresh: np.ndarray | None = None) -> np.ndarray:
-        """Counts phrases, equal ones having equal numbers, and numbers them from 0."""
-        _, first, numbers = np.unique(numbers, return_index=True, return_inverse=True)
-        counts = np.bincount(numbers if fresh is None else numbers[fresh], minlength=len(first))
-        for at, count in zip(starts[first].tolist(), counts.tolist(), strict=True):
-            if count:
-                self.trie.add(keys[at * WORD:(at + length) * WORD], count)
-        return numbers
+            _, first, numbers = np.unique(numbers, return_index=True, return_inverse=True)
+            counts = np.bincount(numbers[starts + length > carried], minlength=len(first))
+            for at, count in zip(starts[first].tolist(), counts.tolist(), strict=True):
+                if count:
+                    self.trie.add(keys[at * WORD:(at + length) * WORD], count)
 
     def spill(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
         """Runs of the largest subtrees if the trie is full, or of all of them."""
@@ -280,6 +294,8 @@ class _Counter:
         everything = everything or len(listed) > self.limits.words
         if not everything and self.trie.entries <= self.limits.phrases:
             return
+        for number in np.flatnonzero(self.words[1:]).tolist() if everything else ():
+            self.trie.add((number + 1).to_bytes(WORD, "little"), int(self.words[number + 1]))
         langs, run = [], []
         for first, found in self.trie.take_largest(0 if everything else self.limits.phrases // 2):
             langs += [listed[int.from_bytes(first, "little")][0]] * len(found)
@@ -290,7 +306,7 @@ class _Counter:
                 langs, run = [], []
         yield _run(langs, run)
         if everything:
-            self.vocabulary = _Vocabulary()
+            self._restart()
 
 
 def _run(langs: list[str], run: list[tuple[bytes, int]]) -> pa.RecordBatch:
