@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 
-from tonality.llm.tokens import (decode_ids, default_rank_path, encode_texts, load_encoding,
-                                 safe_chunks, share_ranks)
+from tonality.llm.tokens import (LONG_BLANK, decode_ids, default_rank_path, encode_text,
+                                 encode_texts, load_encoding, safe_chunks, share_ranks)
 
 
 def test_round_trip_equals_the_library(spark, docs, texts):
@@ -23,6 +24,22 @@ def test_chunks_do_not_change_ids():
         assert sum(map(encoding.encode_ordinary, chunks), []) == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n", "\u3000 ", "\x85"])
+@pytest.mark.parametrize("before, after", [("", ""), ("a", " b"), ("don't ", "x"), ("?", "12"),
+                                           ("a\x1c", "\x1cb")])
+def test_long_white_space(blank, before, after):
+    encoding = load_encoding(open(default_rank_path(), "rb").read())
+    text = before + blank * LONG_BLANK + after
+    assert sum(encode_text(encoding, text), []) == encoding.encode_ordinary(text)
+
+
+def test_white_space_beyond_the_pattern_engine():
+    encoding = load_encoding(open(default_rank_path(), "rb").read())
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 2_000_000
+    ids = sum(encode_text(encoding, text), [])
+    assert encoding.decode(ids) == text
+
+
 def test_no_rows(spark, no_docs):
     ranks = share_ranks(spark, default_rank_path())
     assert decode_ids(encode_texts(no_docs, ranks), ranks).count() == 0

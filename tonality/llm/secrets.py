@@ -44,7 +44,7 @@ NAME_SCORES = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret":
                "credential": 2, "auth": 1}
 _NAME_PART = re.compile("|".join(sorted(NAME_SCORES, key=len, reverse=True)))
 _HINT = re.compile("pass|pwd|secret|token|key|credential|auth", re.IGNORECASE | re.ASCII)
-_PLACEHOLDER = re.compile(r"^\$|^<|^%|\{\{|example|changeme|placeholder|your[_-]|xxxx|\*\*\*",
+_PLACEHOLDER = re.compile(r"(?=\{\{|example|changeme|placeholder|your[_-]|xxxx|\*\*\*)",
                           re.IGNORECASE)
 
 
@@ -94,24 +94,27 @@ def _secret_literals(text: str, least_score: float) -> list[tuple[int, int]]:
     for name, value in aliases:
         if value in literals:
             targets.setdefault(name, []).append(value)
-    for name, score in scores.items():
-        if not score:
-            continue
-        seen, open_ = {name}, [name]
+    seen: set[str] = set()
+    for name in sorted(filter(scores.get, scores), key=scores.get, reverse=True):
+        open_ = [name]
         while open_:
             current = open_.pop()
-            for span in literals[current]:
-                best[span] = max(best.get(span, 0), score)
-            fresh = [each for each in targets.get(current, ()) if each not in seen]
-            seen.update(fresh)
-            open_ += fresh
+            if current not in seen:
+                seen.add(current)
+                best |= {span: scores[name] for span in literals[current] if span not in best}
+                open_ += targets.get(current, ())
+    starts: dict[int, list[int]] = {}
+    for start, end in best:
+        starts.setdefault(end, []).append(start)
+    random = {(start, end): score for end, some in starts.items()
+              for start, score in literal_scores(text, some, end)}
     found, reach = [], 0
     for start, end in sorted(best, key=lambda span: (span[0], -span[1])):
-        value = text[start:end] if end > reach else ""
-        if value and value not in literals and (
-                best[start, end] + literal_score(value) >= least_score):
-            found.append((start, end))
-            reach = end
+        if end > reach and best[start, end] + random[start, end] >= least_score:
+            name = _NAME.match(text, start)
+            if not name or name.end() != end or name[0] not in literals:
+                found.append((start, end))
+                reach = end
     return found
 
 
@@ -144,15 +147,34 @@ def name_score(name: str) -> int:
     return max((NAME_SCORES[each] for each in _NAME_PART.findall(plain)), default=0)
 
 
-def literal_score(value: str) -> float:
-    """How random a literal looks: its entropy in bits per character, less for plain words and
-    numbers; 0 for short values, values with blanks and placeholders."""
-    if len(value) < 8 or re.search(r"\s", value) or _PLACEHOLDER.search(value):
-        return 0.0
-    counts = Counter(value)
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-    return entropy if mixed else entropy / 2
+def literal_scores(text: str, starts: list[int], end: int) -> Iterator[tuple[int, float]]:
+    """How random the literals from each start to ``end`` look: their entropy in bits per character,
+    less for plain words and numbers; 0 for short values, values with blanks and placeholders.
+
+    Literals that share an end are read once, from the end on, so that a long run of pairs takes no
+    longer than one value of its length."""
+    starts = sorted(starts, reverse=True)
+    whole = text[starts[-1]:end]
+    fillers = [starts[-1] + each.start() for each in _PLACEHOLDER.finditer(whole)]
+    blanks = [starts[-1] + each.start() for each in re.finditer(r"\s", whole)]
+    last_barred = max(fillers[-1:] + blanks[-1:], default=-1)
+    counts: Counter[str] = Counter()
+    weight, digits, letters, at = 0.0, False, False, end
+    for start in starts:
+        if start <= last_barred:
+            yield start, 0.0
+            continue
+        for char in reversed(text[start:at]):
+            n = counts[char] = counts[char] + 1
+            weight += n * math.log2(n) - (n - 1) * math.log2(max(n - 1, 1))
+            digits, letters = digits or char.isdigit(), letters or char.isalpha()
+        at = start
+        size = end - start
+        if size < 8 or text[start] in "$<%":
+            yield start, 0.0
+        else:
+            entropy = round(math.log2(size) - weight / size, 9)
+            yield start, entropy if digits and letters else entropy / 2
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id",

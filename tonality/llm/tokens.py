@@ -26,6 +26,10 @@ BLOCK_BYTES = 4 << 20
 CHUNK = 1 << 16
 #: A space after a character that is no white space starts a new piece under any context.
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
+#: White space as the split pattern knows it, in runs that are too long for its engine.
+LONG_BLANK = 100_000
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}"
+                     % LONG_BLANK)
 _ENCODINGS: dict[bytes, tiktoken.Encoding] = {}
 
 
@@ -52,6 +56,19 @@ def safe_chunks(text: str, size: int = CHUNK) -> Iterator[str]:
     yield text[start:]
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+    """The ids of a text of any length, in parts.
+
+    The pattern makes one piece of a run of white space, without its last character if text follows.
+    Very long runs are encoded as such pieces, and the text between them in chunks."""
+    start = 0
+    for run in _BLANKS.finditer(text) if len(text) >= LONG_BLANK else ():
+        yield from map(encoding.encode_ordinary, safe_chunks(text[start:run.start()]))
+        start = run.end() - (run.end() < len(text))
+        yield encoding._encode_single_piece(text[run.start():start])
+    yield from map(encoding.encode_ordinary, safe_chunks(text[start:]))
+
+
 def share_ranks(spark: SparkSession, path: str) -> Broadcast:
     """The content of a rank file, read by the driver and sent to every worker once."""
     with open(path, "rb") as file:
@@ -70,8 +87,8 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, id_column: str = "doc_id",
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value)
         for part in text_blocks(batches, BLOCK_BYTES):
-            ids = [b"".join(np.array(encoding.encode_ordinary(chunk), "<u4").tobytes()
-                            for chunk in safe_chunks(text.decode("utf-8", "replace")))
+            ids = [b"".join(np.array(some, "<u4").tobytes()
+                            for some in encode_text(encoding, text.decode("utf-8", "replace")))
                    for text in utf8(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
