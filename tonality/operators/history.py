@@ -37,7 +37,8 @@ def running_best(epochs: DataFrame, loss_col: str = "val_loss",
                  f1_col: str = "val_f1_macro") -> DataFrame:
     """Adds best_loss_before (lowest usable loss of earlier epochs, null if none),
     best_f1_before (highest usable F1 of earlier epochs, 0 if none) and improved (strictly
-    lower loss or strictly higher F1; absent or NaN values never improve)."""
+    lower loss or strictly higher F1, starting from an infinite loss and an F1 of 0; absent or NaN
+    values never improve)."""
     before = (Window.partitionBy("run_id").orderBy("epoch")
               .rowsBetween(Window.unboundedPreceding, -1))
     loss, f1 = F.col(loss_col), F.col(f1_col)
@@ -45,8 +46,8 @@ def running_best(epochs: DataFrame, loss_col: str = "val_loss",
            .withColumn("best_loss_before", F.min(F.when(_usable(loss), loss)).over(before))
            .withColumn("best_f1_before",
                        F.coalesce(F.max(F.when(_usable(f1), f1)).over(before), F.lit(0.0))))
-    better_loss = _usable(loss) & (F.col("best_loss_before").isNull()
-                                   | (loss < F.col("best_loss_before")))
+    better_loss = _usable(loss) & (
+        loss < F.coalesce("best_loss_before", F.lit(float("inf"))))
     better_f1 = _usable(f1) & (f1 > F.col("best_f1_before"))
     return out.withColumn("improved", F.coalesce(better_loss | better_f1, F.lit(False)))
 

@@ -88,7 +88,7 @@ rb0 AS (SELECT *, min(CASE WHEN NOT isnan(val_loss) THEN val_loss END) OVER w AS
         FROM eh WINDOW w AS (PARTITION BY run_id ORDER BY epoch
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 rb AS (SELECT *, coalesce((val_loss IS NOT NULL AND NOT isnan(val_loss)
-                           AND (best_loss_before IS NULL OR val_loss < best_loss_before))
+                           AND val_loss < coalesce(best_loss_before, CAST('inf' AS DOUBLE)))
                           OR (val_f1_macro IS NOT NULL AND NOT isnan(val_f1_macro)
                               AND val_f1_macro > best_f1_before), false) AS improved FROM rb0)"""
 _STOP = _BEST + """,

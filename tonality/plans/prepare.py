@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonality.functions.arrays import floor_div
 from tonality.functions.text import normalize_text, text_length
@@ -64,6 +65,19 @@ def csv_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, df.schema)
 
 
+def import_exports(spark: SparkSession, exports: str, schema: StructType, out: str) -> DataFrame:
+    """Loads headed CSV exports by column name into ``out``, in one read of the files.
+
+    ``out/usable=true`` is the corpus table; ``out/usable=false`` has the rows with values that do not
+    fit their column's type, with their texts in ``original``. Fails if a file lacks the text or the
+    label column. Returns all rows with ``bad_columns``, the columns whose value was lost."""
+    rows = read_csv(spark, exports, schema, required=("conversation", "customer_sentiment"),
+                    bad_columns="bad_columns", original="original")
+    (rows.withColumn("usable", F.size("bad_columns") == 0).write.mode("overwrite")
+     .partitionBy("usable").parquet(out))
+    return spark.read.parquet(out).select(*schema.names, "bad_columns")
+
+
 def upsert_conversations_job(spark: SparkSession, root: str) -> DataFrame:
     """Applies the export's daily ingestion batches, in order, to an empty corpus table."""
     target = new_folder(spark, "corpus-upsert")
