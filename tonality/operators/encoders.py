@@ -25,16 +25,15 @@ from pyspark.sql import functions as F
 
 from tonality.sources.workspace import ship_package
 
-# Largest weights table read onto the driver for broadcasting, in stored numbers.
-MAX_BROADCAST_VALUES = 50_000_000
 
-
-def load_weights(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
-    """A model's parameters from a model table, size-checked before collecting."""
+def load_weights(table: DataFrame, model_name: str,
+                 max_values: int = 50_000_000) -> dict[str, np.ndarray]:
+    """A model's parameters from a model table, with at most ``max_values`` numbers, as every worker
+    gets them all."""
     rows = table.where(F.col("model_name") == model_name)
     total = rows.agg(F.sum(F.size("vals"))).first()[0] or 0
-    if total > MAX_BROADCAST_VALUES:
-        raise ValueError(f"{model_name} has {total} values, more than {MAX_BROADCAST_VALUES}")
+    if total > max_values:
+        raise ValueError(f"{model_name} has {total} values, more than {max_values}")
     out: dict[str, dict[int, list]] = {}
     shapes: dict[str, list[int]] = {}
     for r in rows.select("param", "shape", "row_idx", "vals").collect():
