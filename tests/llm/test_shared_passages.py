@@ -26,7 +26,7 @@ def remaining(rows, width, split, join):
 
 
 #: One block for all rows, then many small ones without and with crowded minimisers.
-BLOCKS = [{}, {"block_bytes": 4000}, {"block_bytes": 4000, "crowd": 2}]
+BLOCKS = [{}, {"block_bytes": 4000}, {"block_bytes": 4000, "crowd": 2}, {"piece_bytes": 700}]
 
 
 @pytest.mark.parametrize("blocks", BLOCKS)
@@ -48,3 +48,12 @@ def test_strings_of_bytes(docs, texts, blocks):
 def test_no_rows(no_docs):
     assert drop_repeated_passages(no_docs).count() == 0
     assert drop_repeated_bytes(no_docs).count() == 0
+
+
+def test_rows_without_an_id_need_no_group(spark):
+    docs = spark.range(0, 100_000, 1, 8).selectExpr(
+        "cast(null as long) as doc_id", "repeat(' the same words', 20) as text")
+    for found in (drop_repeated_passages(docs), drop_repeated_bytes(docs)):
+        assert found.where("doc_id is null and n_removed = 0").count() == 100_000
+        sizes = [len(part) for part in found.select("n_removed").rdd.glom().collect()]
+        assert max(sizes) <= 100_000 // 8

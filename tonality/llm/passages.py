@@ -20,7 +20,7 @@ hold a bounded share of the input, and their number grows with it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +44,7 @@ PIECE_BYTES = 1 << 20
 SEGMENT = np.dtype([("key", "u4"), ("print", "u8"), ("id", "i8"), ("doc", "i4"), ("first", "i4"),
                     ("windows", "i4"), ("size", "i4")])
 SPAN = np.dtype([("doc", "i4"), ("first", "i4"), ("windows", "i4")])
+_NO_SPANS = np.zeros(0, SPAN)
 
 
 @dataclass
@@ -64,8 +65,10 @@ class Windows:
     ``read`` turns texts into symbols; ``group`` takes packed strings in a row, the number of
     symbols from each one to the end of its string and the places of the windows, and numbers
     the windows so that equal ones get equal numbers. ``split`` gives the symbols of one text and
-    ``join`` a text of those that a mask keeps. ``gram`` is the number of symbols in the strings
-    that minimisers are chosen from.
+    ``join`` a text of those that a mask keeps. ``cut`` takes a text, a start, a size and a number of
+    symbols; it gives the end of a part of about that size and the end of as many symbols after it.
+    ``gram`` is the number of symbols in the strings that minimisers are chosen from, ``glue`` stands
+    between the parts of a text, and ``piece_bytes`` are worked on at once within a block.
     """
 
     width: int
@@ -74,6 +77,18 @@ class Windows:
     group: Callable[[bytes, np.ndarray, np.ndarray], np.ndarray]
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence, np.ndarray], bytes]
+    cut: Callable[[bytes, int, int, int], tuple[int, int]]
+    glue: bytes = b""
+    piece_bytes: int = PIECE_BYTES
+
+    def parts(self, text: bytes, overlap: int = 0) -> Iterator[tuple[int, int, int]]:
+        """A text in parts of about ``piece_bytes``, as the start and end of each and the end of the
+        next ``overlap`` symbols after it."""
+        start = 0
+        while start < len(text):
+            end, stop = self.cut(text, start, self.piece_bytes, overlap)
+            yield start, end, stop
+            start = end
 
 
 def cut_shared_passages(docs: DataFrame, windows: Windows, block_bytes: int = BLOCK_BYTES,
@@ -81,9 +96,11 @@ def cut_shared_passages(docs: DataFrame, windows: Windows, block_bytes: int = BL
     """Texts without the symbols of windows that also start in a document with a smaller id.
 
     ``docs`` has the columns doc_id (long) and text. Returns doc_id, kept (binary), n_symbols,
-    n_removed and n_spans, the number of maximal removed runs.
+    n_removed and n_spans, the number of maximal removed runs. Rows without an id are compared with
+    nothing and go to no block.
     """
     ship_package(docs.sparkSession)
+    unnamed, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks, n_buckets = size // block_bytes + 1, size // (BUCKET_BLOCKS * block_bytes) + 1
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
@@ -107,9 +124,16 @@ def cut_shared_passages(docs: DataFrame, windows: Windows, block_bytes: int = BL
         return _table(_compared(table, n_buckets, windows), {"block": pa.int32(), "spans": pa.binary()})
 
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
-        return _table(_remaining(table, spans, windows),
-                      {"doc_id": pa.int64(), "kept": pa.binary(), "n_symbols": pa.int64(),
-                       "n_removed": pa.int64(), "n_spans": pa.int64()})
+        return _table(_remaining(table, spans, windows), remaining)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = ((None, *_without(text, _NO_SPANS, windows)) for text in utf8(batch.column("text")))
+            yield from _table(rows, remaining).to_batches()
+
+    remaining = {"doc_id": pa.int64(), "kept": pa.binary(), "n_symbols": pa.int64(),
+                 "n_removed": pa.int64(), "n_spans": pa.int64()}
+    schema = "doc_id long, kept binary, n_symbols long, n_removed long, n_spans long"
 
     reports = blocks.groupBy("block").applyInArrow(report, "block int, bucket int, keys binary")
     answers = reports.groupBy("bucket").applyInArrow(answer, "block int, bucket int, keys binary")
@@ -117,7 +141,7 @@ def cut_shared_passages(docs: DataFrame, windows: Windows, block_bytes: int = BL
         pack, "block int, bucket int, segments binary, packed binary")
     spans = segments.groupBy("bucket").applyInArrow(compare, "block int, spans binary")
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
-        cut, "doc_id long, kept binary, n_symbols long, n_removed long, n_spans long")
+        cut, schema).unionByName(unnamed.select("text").mapInArrow(keep, schema))
 
 
 def _table(rows: Iterator[tuple], columns: dict[str, pa.DataType]) -> pa.Table:
@@ -132,9 +156,11 @@ def _block(table: pa.Table) -> int:
 
 @dataclass
 class Piece:
-    """Some documents of a block in a fixed order, with the minimiser of each of their windows."""
+    """Some documents of a block in a fixed order, or a part of a long one that ``offset`` symbols
+    precede, with the minimiser of each of their windows."""
 
     first_doc: int
+    offset: int
     ids: np.ndarray
     symbols: Symbols
     grams: np.ndarray
@@ -143,36 +169,45 @@ class Piece:
     owners: np.ndarray
 
 
-def _in_order(table: pa.Table) -> tuple[list[int | None], list[bytes]]:
+def _in_order(table: pa.Table) -> tuple[list[int], list[bytes]]:
     """The rows of a block by id and text: rows arrive in any order each time they are read."""
     ids, texts = table.column("doc_id").to_pylist(), utf8(table.column("text"))
-    order = sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0, texts[i]))
+    order = sorted(range(len(ids)), key=lambda i: (ids[i], texts[i]))
     return [ids[i] for i in order], [texts[i] for i in order]
 
 
 def _pieces(table: pa.Table, windows: Windows) -> Iterator[Piece]:
-    """Documents without an id have no windows, as they are neither before nor after another."""
     ids, texts = _in_order(table)
-    ids = [i for i in ids if i is not None]
     start = 0
     while start < len(ids):
         stop, size = start, 0
-        while stop < len(ids) and (stop == start or size + len(texts[stop]) <= PIECE_BYTES):
+        while stop < len(ids) and (stop == start or size + len(texts[stop]) <= windows.piece_bytes):
             size += len(texts[stop])
             stop += 1
-        symbols = windows.read(texts[start:stop])
-        n = len(symbols.hashes)
-        if n >= windows.width:
-            grams = _gram_hashes(symbols.hashes, windows.gram)
-            minima = _rolling_minima(grams, windows.width - windows.gram + 1)
-            owners = np.repeat(np.arange(stop - start), symbols.counts)
-            fits = owners[:n - windows.width + 1] == owners[windows.width - 1:]
-            places = np.flatnonzero(fits)
-            yield Piece(start, np.array(ids[start:stop], np.int64), symbols, grams, places,
-                        minima[places], owners)
+        if size <= windows.piece_bytes:
+            yield from _piece(start, 0, ids[start:stop], texts[start:stop], windows)
+        else:
+            offset = 0
+            for low, high, last in windows.parts(texts[start], windows.width - 1):
+                yield from _piece(start, offset, ids[start:stop], [texts[start][low:last]], windows)
+                offset += len(windows.split(texts[start][low:high]))
         start = stop
 
 
+def _piece(first_doc: int, offset: int, ids: list[int], texts: list[bytes],
+           windows: Windows) -> Iterator[Piece]:
+    """The piece of some texts, if they have enough symbols for a window."""
+    symbols = windows.read(texts)
+    n = len(symbols.hashes)
+    if n >= windows.width:
+        grams = _gram_hashes(symbols.hashes, windows.gram)
+        minima = _rolling_minima(grams, windows.width - windows.gram + 1)
+        owners = np.repeat(np.arange(len(texts)), symbols.counts)
+        places = np.flatnonzero(owners[:n - windows.width + 1] == owners[windows.width - 1:])
+        yield Piece(first_doc, offset, np.array(ids, np.int64), symbols, grams, places,
+                    minima[places], owners)
+
+
 def _gram_hashes(hashes: np.ndarray, gram: int) -> np.ndarray:
     """A hash of each ``gram`` consecutive symbols, mixed so that its order is random."""
     factor, length = 0x9E3779B97F4A7C15, 1
@@ -338,7 +373,7 @@ def _segments(piece: Piece, first: np.ndarray) -> np.ndarray:
     segments = np.zeros(len(first), SEGMENT)
     segments["id"], segments["doc"] = piece.ids[owners], owners + piece.first_doc
     before = np.cumsum(piece.symbols.counts) - piece.symbols.counts
-    segments["first"] = first - before[owners]
+    segments["first"] = first - before[owners] + piece.offset
     return segments
 
 
@@ -441,16 +476,27 @@ def _remaining(table: pa.Table, answers: pa.Table, windows: Windows) -> Iterator
     ids, texts = _in_order(table)
     spans = [np.frombuffer(zstandard.decompress(each), SPAN)
              for each in answers.column("spans").to_pylist()]
-    spans = np.concatenate([np.zeros(0, SPAN), *spans])
-    spans = spans[np.argsort(spans["doc"], kind="stable")]
+    spans = np.concatenate([_NO_SPANS, *spans])
+    spans = spans[np.lexsort((spans["first"], spans["doc"]))]
     bounds = np.searchsorted(spans["doc"], np.arange(len(ids) + 1))
     for doc, text in enumerate(texts):
-        own = spans[bounds[doc]:bounds[doc + 1]]
-        symbols = windows.split(text)
-        n = len(symbols)
-        change = np.zeros(n + 1, np.int64)
-        np.add.at(change, own["first"], 1)
-        np.add.at(change, own["first"] + own["windows"] + windows.width - 1, -1)
-        gone = np.cumsum(change[:-1]) > 0
-        n_spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-        yield ids[doc], windows.join(symbols, ~gone), n, int(gone.sum()), n_spans
+        yield ids[doc], *_without(text, spans[bounds[doc]:bounds[doc + 1]], windows)
+
+
+def _without(text: bytes, spans: np.ndarray, windows: Windows) -> tuple[bytes, int, int, int]:
+    """A text without the symbols that its spans, in order, cover; the numbers of its symbols, of those
+    that are removed and of the runs that these form."""
+    starts = spans["first"].astype(np.int64)
+    ends = np.maximum.accumulate(starts + spans["windows"] + windows.width - 1)
+    heads = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])[:len(starts)])
+    starts, ends = starts[heads], ends[np.append(heads[1:], len(ends)) - 1] if len(heads) else ends
+    kept, n = [], 0
+    for low, high, _ in windows.parts(text):
+        symbols = windows.split(text[low:high])
+        keep = np.ones(len(symbols), bool)
+        first, last = np.searchsorted(ends, n, "right"), np.searchsorted(starts, n + len(symbols))
+        for start, end in zip(starts[first:last].tolist(), ends[first:last].tolist(), strict=True):
+            keep[max(start - n, 0):end - n] = False
+        kept.append(windows.join(symbols, keep))
+        n += len(symbols)
+    return windows.glue.join(filter(None, kept)), n, int((ends - starts).sum()), len(starts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import compress
 
 import numpy as np
@@ -9,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.llm.blocks import WordHashes, WordIds, run_starts
-from tonality.llm.passages import BLOCK_BYTES, CROWD, Symbols, Windows, cut_shared_passages
+from tonality.llm.passages import (BLOCK_BYTES, CROWD, PIECE_BYTES, Symbols, Windows,
+                                     cut_shared_passages)
 from tonality.sources.tables import read_table
 
 _HASHES = WordHashes()
+_BLANK = re.compile(rb"[\x20\t-\r]")
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            width: int = 50, block_bytes: int = BLOCK_BYTES,
-                           crowd: int = CROWD) -> DataFrame:
+                           crowd: int = CROWD, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Texts without the words of any ``width``-word window that an earlier document holds too.
 
     Words are runs of characters other than ASCII white space. A window is removed if its words
@@ -30,15 +33,18 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     empty. Rows that repeat an id and a text are one document and treated alike; a row without
     an id is compared with nothing and stays whole. Other columns are not read.
 
-    Texts are worked on in blocks of about ``block_bytes``. ``crowd`` is the number of blocks that
-    must hold a minimiser before its windows are spread over all buckets. Neither changes results.
+    Texts are worked on in blocks of about ``block_bytes``, and within them in pieces of
+    ``piece_bytes``, which changes no result. The windows of a minimiser that ``crowd`` blocks hold are
+    spread over all buckets as 128-bit digests, so there two windows count as equal if their digests
+    are.
     """
     def group(text: bytes, room: np.ndarray, places: np.ndarray) -> np.ndarray:
         return sort_windows(WordIds().of(text.split()), places, width)
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
-    windows = Windows(width, min(8, width), _read_words, group, bytes.split, _join_words)
+    windows = Windows(width, min(8, width), _read_words, group, bytes.split, _join_words,
+                      _cut_words, b" ", piece_bytes)
     return cut_shared_passages(rows, windows, block_bytes, crowd).select(
         "doc_id", F.col("kept").cast("string").alias("kept_text"),
         F.col("n_symbols").alias("n_words"), "n_removed", F.col("n_spans").alias("n_passages"))
@@ -76,6 +82,12 @@ def _join_words(words: list[bytes], keep: np.ndarray) -> bytes:
     return b" ".join(compress(words, keep.tolist()))
 
 
+def _cut_words(text: bytes, start: int, size: int, overlap: int) -> tuple[int, int]:
+    blank = _BLANK.search(text, start + size)
+    end = blank.start() if blank else len(text)
+    return end, re.compile(rb"(?:[\x20\t-\r]*+[^\x20\t-\r]++){0,%d}+" % overlap).match(text, end).end()
+
+
 def passage_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its words, how many of them repeat an earlier document's passages and a
     SHA-256 of the text that stays."""

@@ -6,14 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.llm.passages import BLOCK_BYTES, CROWD, Symbols, Windows, cut_shared_passages
+from tonality.llm.passages import (BLOCK_BYTES, CROWD, PIECE_BYTES, Symbols, Windows,
+                                     cut_shared_passages)
 from tonality.llm.suffixes import refine
 from tonality.sources.tables import read_table
 
 
 def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         width: int = 50, block_bytes: int = BLOCK_BYTES,
-                        crowd: int = CROWD) -> DataFrame:
+                        crowd: int = CROWD, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Texts without the bytes of any ``width``-byte string that an earlier document holds too.
 
     A text is its UTF-8 bytes. A string is removed if it also starts somewhere in a document with
@@ -26,15 +27,18 @@ def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column:
     repeat an id and a text are one document and treated alike; a row without an id is compared
     with nothing and stays whole. Other columns are not read. ``width`` is at least 16.
 
-    Texts are worked on in blocks of about ``block_bytes``. ``crowd`` is the number of blocks that
-    must hold a minimiser before its windows are spread over all buckets. Neither changes results.
+    Texts are worked on in blocks of about ``block_bytes``, and within them in pieces of
+    ``piece_bytes``, which changes no result. The strings of a minimiser that ``crowd`` blocks hold are
+    spread over all buckets as 128-bit digests, so there two strings count as equal if their digests
+    are.
     """
     def group(text: bytes, room: np.ndarray, places: np.ndarray) -> np.ndarray:
         return sort_suffixes(np.frombuffer(text, np.uint8), room, places, width)
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).alias("text"))
-    windows = Windows(width, width // 2, _read_bytes, group, _bytes, _join_bytes)
+    windows = Windows(width, width // 2, _read_bytes, group, _bytes, _join_bytes,
+                      _cut_bytes, piece_bytes=piece_bytes)
     return cut_shared_passages(rows, windows, block_bytes, crowd).select(
         "doc_id", "kept", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans")
 
@@ -80,6 +84,11 @@ def _join_bytes(text: np.ndarray, keep: np.ndarray) -> bytes:
     return text[keep].tobytes()
 
 
+def _cut_bytes(text: bytes, start: int, size: int, overlap: int) -> tuple[int, int]:
+    end = min(start + size, len(text))
+    return end, min(end + overlap, len(text))
+
+
 def byte_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its bytes, how many of them repeat strings of earlier documents, in how many
     runs, and a SHA-256 of the bytes that stay."""
