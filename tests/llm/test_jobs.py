@@ -26,8 +26,7 @@ def folder(spark, texts):
     rude = "you awful nasty idiot "  # made up for the tests
     rows = [*texts, *((i, prose(i, 60)) for i in CLEAN),
             *((i, f"{prose(i, 30)} {rude * 8}") for i in TOXIC),
-            (2000, f"{prose(2000, 70)} pwd = 'r7#Kq!92xWz' {prose(8, 30)}"),
-            (2001, f"token: abcdefghijkl0123 {prose(2001, 80)}")]
+            (2000, f"{prose(2000, 70)} pwd = 'r7#Kq!92xWz' token: abcdefghijkl0123 {prose(8, 30)}")]
     path = new_folder(spark, "test-tables")
     spark.createDataFrame([(i, t, "en", f"s{n % 3}" if n % 7 else None, len(t or ""))
                            for n, (i, t) in enumerate(rows)], COLUMNS).write.parquet(
@@ -80,7 +79,7 @@ def test_secrets_job(spark, folder):
     rows = secrets.secrets_job(spark, folder[0]).collect()
     assert Counter((r.doc_id, r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in rows) == Counter(
         (i, *plain(text or "")) for i, text in folder[1])
-    assert {r.doc_id for r in rows if r.spans} == {2000, 2001}
+    assert {r.doc_id for r in rows if r.spans} == {2000}
 
 
 def test_simhash_job(spark, folder):
@@ -105,7 +104,7 @@ def test_pipeline_stages_take_effect(spark, folder):
     assert len(ids["toxicity"] & set(TOXIC)) < 0.1 * len(TOXIC)
     assert len({3, 5, 9} & ids["near_duplicates"]) == 1
     redacted = {r.doc_id: r.text for r in seen["secrets"]}
-    assert "[secret]" in redacted[2000] and "abcdefghijkl0123" not in redacted[2001]
+    assert "pwd = '[secret]' token: [secret] " in redacted[2000]
     assert len(seen["tokens"]) == len(seen["mixing"]) > 60
     assert len(corpus_pipeline.run(spark, folder[0]).collect()) == len(seen["tokens"])
 
