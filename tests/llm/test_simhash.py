@@ -79,5 +79,11 @@ def test_rows_that_share_an_id_are_judged_apart(spark):
     assert sorted((r.doc_id or -1, r.text) for r in kept) == [(-1, c), (1, a), (2, b)]
 
 
+def test_columns_named_like_those_of_the_work_stay(spark):
+    rows = [(1, "one two three", "x", 7), (2, "one two three", "y", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, _row int")
+    assert [tuple(row) for row in keep_first_of_group(docs).collect()] == rows[:1]
+
+
 def test_no_rows(no_docs):
     assert near_duplicates(fingerprints(no_docs)).count() == 0

@@ -184,14 +184,19 @@ def keep_first_of_group(docs: DataFrame) -> DataFrame:
     doc_id. Rows without a doc_id come last.
 
     Ids may be missing or repeated, so each row gets a key of its own, which decides between rows
-    with one id. The keyed rows are written once, as keys made anew could differ."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
-    prints = fingerprints(rows, "_row").withColumnRenamed("doc_id", "_row")
-    groups = near_duplicates(prints.join(rows.select("_row", "doc_id"), "_row")
-                             .select(place, "fingerprint"))
-    later = groups.where("doc_id._row != component_id._row").select("doc_id._row")
-    return rows.join(later, "_row", "left_anti").select(docs.columns)
+    with one id. The keyed rows are written once, as keys made anew could differ. The input's columns
+    travel as one struct, so their names are free."""
+    rows = materialize(docs.select(
+        F.monotonically_increasing_id().alias("key"),
+        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document")), "documents")
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id",
+                     "key").alias("doc_id")
+    texts = rows.select("key", "document.text")
+    prints = fingerprints(texts, "key").withColumnRenamed("doc_id", "key")
+    groups = near_duplicates(prints.join(rows.select("key", place), "key")
+                             .select("doc_id", "fingerprint"))
+    later = groups.where("doc_id.key != component_id.key").select("doc_id.key")
+    return rows.join(later, "key", "left_anti").select("document.*")
 
 
 def simhash_job(spark: SparkSession, root: str) -> DataFrame:
