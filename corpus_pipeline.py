@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tonality.llm import mixing, secrets, simhash, tokens, toxicity
 from tonality.sources.tables import read_table
-from tonality.sources.workspace import materialize
+from tonality.sources.workspace import discard, materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of all stages over the documents in a folder of tables."""
+    """The result of all stages over the documents in a folder of tables. What a stage wrote is
+    deleted once the next one is written."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        before, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        discard(before)
     return docs
