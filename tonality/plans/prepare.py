@@ -18,7 +18,7 @@ from tonality.plans import sql_fragments as q
 from tonality.plans.sampling import SPLIT_CTES
 from tonality.sources.csv_files import read_csv, write_csv
 from tonality.sources.tables import read_table
-from tonality.sources.workspace import new_folder
+from tonality.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +26,31 @@ CORPUS_COLUMNS = ["conv_key", "customer_id", "issue_area", "issue_category", "pr
                   "channel", "conversation", "customer_sentiment", "created_at", "ingested_at"]
 
 
+def split_training(train: DataFrame, quarantine: str, seed: int = 42,
+                   val_share: float = 0.2) -> DataFrame:
+    """The training corpus, validated, cleaned and split into train and validation. Rows whose label
+    is not a class name are written to ``quarantine`` (overwritten) with the reason."""
+    corpus.require_columns(train, "conversation", "customer_sentiment")
+    checked = corpus.validate_labels(train)
+    (corpus.drop_exact_repeats(checked.where(F.col("status") == "quarantined"))
+     .drop("label", "status").write.mode("overwrite").parquet(quarantine))
+    good = corpus.drop_exact_repeats(checked.where(F.col("status") == "ok"))
+    split = sampling.split_by_cuts(good.drop("label", "status", "reason"), good,
+                                   val_share=val_share, seed=seed)
+    return split.select(*train.columns, text_length("conversation").alias("text_length"),
+                        normalize_text("conversation").alias("processed_text"), "split")
+
+
 def prepare_corpus(spark: SparkSession, train: DataFrame, test: DataFrame, out: str,
                    seed: int = 42, val_share: float = 0.2) -> DataFrame:
     """Validate, clean, normalise and split, writing ``out/corpus`` partitioned by split
     (train, validation, test; overwritten, so a rerun gives the same output) and
     ``out/quarantine`` (training rows whose label is not a class name, with the reason).
     Returns the written corpus."""
-    corpus.require_columns(train, "conversation", "customer_sentiment")
     corpus.require_columns(test, "conversation", "customer_sentiment")
-    checked = corpus.validate_labels(train)
-    (corpus.drop_exact_repeats(checked.where(F.col("status") == "quarantined"))
-     .drop("label", "status").write.mode("overwrite").parquet(f"{out}/quarantine"))
-    good = corpus.drop_exact_repeats(checked.where(F.col("status") == "ok"))
-    split = sampling.split_by_cuts(good.drop("label", "status", "reason"), good,
-                                   val_share=val_share, seed=seed)
-    cols = list(train.columns)
-    train_out = split.select(*cols, text_length("conversation").alias("text_length"),
-                             normalize_text("conversation").alias("processed_text"), "split")
+    train_out = split_training(train, f"{out}/quarantine", seed, val_share)
     test_out = corpus.drop_exact_repeats(test).select(
-        *cols, F.lit(None).cast("int").alias("text_length"),
+        *train.columns, F.lit(None).cast("int").alias("text_length"),
         normalize_text("conversation").alias("processed_text"), F.lit("test").alias("split"))
     (train_out.unionByName(test_out).write.mode("overwrite").partitionBy("split")
      .parquet(f"{out}/corpus"))
@@ -94,7 +100,7 @@ def build_training_epochs(spark: SparkSession, train_split: DataFrame, out: str,
     positive boost, N weighted draws per epoch, batches of ``batch_size``, and BPE ids.
 
     Each text is tokenised once into ``out/tokens``; draws are joined to it by key. The
-    result is written to ``out/epochs`` partitioned by epoch and read back."""
+    result is written to ``out/epochs`` partitioned by epoch, in files of even size, and read back."""
     base = train_split.select("conv_key", "label", "processed_text")
     toks = tokens.tokenize_bpe(base, max_len=max_len).select(
         "conv_key", "input_ids", "attention_mask")
@@ -104,9 +110,10 @@ def build_training_epochs(spark: SparkSession, train_split: DataFrame, out: str,
     draws = sampling.weighted_sample(spark, rows, weights, epochs, seed)
     table = (sampling.attach_weights(draws, weights)
              .join(spark.read.parquet(f"{out}/tokens"), "conv_key")
-             .select("epoch", "draw", floor_div("draw", batch_size).alias("batch_id"), "conv_key", "label", "weight", "input_ids",
-                     "attention_mask"))
-    table.write.mode("overwrite").partitionBy("epoch").parquet(f"{out}/epochs")
+             .select("epoch", "draw", floor_div("draw", batch_size).alias("batch_id"), "conv_key",
+                     "label", "weight", "input_ids", "attention_mask"))
+    (table.hint("rebalance", "epoch").write.mode("overwrite").partitionBy("epoch")
+     .parquet(f"{out}/epochs"))
     return spark.read.parquet(f"{out}/epochs").select(
         F.col("epoch").cast("int"), "draw", "batch_id", "conv_key", "label", "weight",
         "input_ids", "attention_mask")
@@ -114,12 +121,10 @@ def build_training_epochs(spark: SparkSession, train_split: DataFrame, out: str,
 
 def build_training_epochs_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_folder(spark, "epochs")
-    prepared = prepare_corpus(spark, read_table(spark, root, "support_conversations"),
-                              read_table(spark, root, "holdout_conversations"),
-                              f"{out}/prepared")
-    train = corpus.encode_labels(prepared.where(F.col("split") == "train"))
-    return build_training_epochs(spark, train, out)
-
+    split = split_training(read_table(spark, root, "support_conversations"), f"{out}/quarantine")
+    train = corpus.encode_labels(split.where(F.col("split") == "train")).select(
+        "conv_key", "label", "processed_text")
+    return build_training_epochs(spark, materialize(train, "training-split"), out)
 
 
 # --------------------------------------------------------------------------- reference SQL
