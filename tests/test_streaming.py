@@ -8,7 +8,7 @@ from tonality.sources.workspace import new_folder
 from tonality.streaming.corpus_stream import (daily_sentiment_stream, prepare_stream,
                                               read_daily_sentiment, read_prepared)
 from tonality.streaming.run_monitor import read_run_outcomes, run_monitor_stream
-from tonality.streaming.sinks import compact, read_latest
+from tonality.streaming.sinks import compact, read_latest, write_batch
 
 HIST = "run_id bigint, epoch int, step int, metric string, value double, logged_at timestamp"
 T0 = dt.datetime(2026, 3, 1)
@@ -95,9 +95,30 @@ def test_daily_counts_take_rows_of_any_age(spark):
     counts = {r.customer_sentiment: r.n
               for r in read_daily_sentiment(spark, f"{folder}/daily").collect()}
     assert counts == {"neutral": 3, "negative": 1}
-    key = ["day", "customer_sentiment"]
-    compact(spark, f"{folder}/daily/counts", f"{folder}/compacted", key)
-    assert read_latest(spark, f"{folder}/compacted", key).count() == 2
+    assert len(spark.read.parquet(f"{folder}/daily").inputFiles()) <= len(rows)
+
+
+def test_daily_counts_resume(spark):
+    """A stream that stops and starts again still knows the conversations it has counted."""
+    folder = new_folder(spark, "test-resume")
+    arrivals = [[(1, "neutral", "a", T0, T0), (2, "positive", "b", T0, T0)],
+                [(2, "positive", "b", T0, T0), (3, "neutral", "c", T0, T0)]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, CORPUS).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(CORPUS).parquet(f"{folder}/in")
+        daily_sentiment_stream(stream, f"{folder}/daily", f"{folder}/ck").awaitTermination()
+    counts = {r.customer_sentiment: r.n
+              for r in read_daily_sentiment(spark, f"{folder}/daily").collect()}
+    assert counts == {"neutral": 2, "positive": 1}
+
+
+def test_compacted_log_has_the_newest_rows(spark):
+    folder = new_folder(spark, "test-compact")
+    for batch_id, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")]]):
+        write_batch(spark.createDataFrame(rows, "key int, value string"), batch_id, f"{folder}/log")
+    assert compact(spark, f"{folder}/log", f"{folder}/compacted", ["key"]) == 1
+    rows = read_latest(spark, f"{folder}/compacted", ["key"]).collect()
+    assert sorted(map(tuple, rows)) == [(1, "a"), (2, "c")]
 
 
 def test_batch_and_stream_agree_on_odd_runs(spark):

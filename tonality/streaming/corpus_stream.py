@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonality.functions.labels import is_valid_label
 from tonality.functions.text import normalize_text, text_length
 from tonality.operators.analysis import utc_date
 from tonality.operators.corpus import validate_labels
-from tonality.streaming.sinks import read_latest, write_batch
+from tonality.streaming.sinks import read_latest, start_with_disk_state, write_batch
 
 
 def prepare_stream(export: DataFrame, corpus_path: str, quarantine_path: str,
@@ -42,29 +43,23 @@ def daily_sentiment_stream(export: DataFrame, out_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Running counts per (UTC day of ``created_at``, sentiment) of labelled conversations.
 
-    Keys and labels are kept in a log by day, ``out_path/keys``. Each micro-batch adds its rows
-    and counts the days it touches again, each conversation once, so a row counts however late it
-    arrives and however often. A batch that is replayed replaces what it wrote before."""
+    The stream's state remembers the keys seen so far, on the executors' disks and in the checkpoint,
+    so a conversation counts once, however late it arrives and however often. Each micro-batch
+    writes only what it adds to the counts; one that is replayed replaces what it wrote before."""
+    labelled = export.where(is_valid_label("customer_sentiment"))
+    fresh = labelled.select("conv_key", "customer_sentiment", utc_date("created_at").alias("day")) \
+        .dropDuplicates(["conv_key"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = batch.where(F.col("customer_sentiment").isin("positive", "neutral", "negative"))
-        keys = valid.select("conv_key", "customer_sentiment", utc_date("created_at").alias("day"))
-        (keys.dropDuplicates(["conv_key"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(f"{out_path}/keys"))
-        log = spark.read.schema("conv_key bigint, customer_sentiment string, day date, "
-                                "batch_id bigint").parquet(f"{out_path}/keys")
-        touched = log.where(F.col("batch_id") == batch_id).select("day").distinct()
-        counts = (log.join(touched, "day", "left_semi").dropDuplicates(["conv_key"])
-                  .groupBy("day", "customer_sentiment").agg(F.count(F.lit(1)).alias("n")))
-        write_batch(counts, batch_id, f"{out_path}/counts")
+        added = batch.groupBy("day", "customer_sentiment").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(added.coalesce(1), batch_id, out_path)
 
-    w = export.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    w = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return start_with_disk_state(w, export.sparkSession)
 
 
 def read_daily_sentiment(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current counts: the latest update of every (day, sentiment)."""
-    return read_latest(spark, f"{out_path}/counts", ["day", "customer_sentiment"]).select(
-        "day", "customer_sentiment", "n")
+    """Current counts: what all micro-batches added for every (day, sentiment)."""
+    return spark.read.parquet(out_path).groupBy("day", "customer_sentiment").agg(
+        F.sum("n").alias("n"))

@@ -12,8 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_COL = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_disk_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Starts a stream that keeps its state in RocksDB, so that it need not fit in memory. A query
+    takes its settings when it starts; the session's own is put back afterwards."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
