@@ -142,6 +142,17 @@ def test_long_sequences_are_read_to_their_end(spark):
     assert all(np.allclose(r.vec, got[r.conv_key], atol=1e-6) for r in vecs.collect())
 
 
+def test_sequences_of_one_length_are_read_together(spark):
+    """The backbone returns the size of its batch, which is full although two lengths alternate."""
+    rows = [(i, [1] * (3 + i % 2), [1] * (3 + i % 2)) for i in range(64)]
+    df = spark.createDataFrame(rows, "conv_key bigint, input_ids array<int>, attention_mask array<int>")
+
+    def backbone():
+        return lambda ids, mask: np.full((*ids.shape, 1), len(ids))
+    vecs = embed_pretrained(spark, df.coalesce(1), backbone, batch_size=16).collect()
+    assert len(vecs) == 64 and all(r.vec == [16.0] for r in vecs)
+
+
 def test_whole_texts_are_tokenised(spark):
     df = spark.createDataFrame([(1, "word " * 300 + "last"), (2, ""), (3, None)],
                                "conv_key bigint, processed_text string")

@@ -3,7 +3,7 @@
 ``embed_tokens`` is a pure DataFrame job: token ids are exploded with their positions and
 joined to the token and position tables. ``score_transformer`` runs a bidirectional
 transformer encoder from supplied weights, and ``embed_pretrained`` runs any user-supplied
-frozen backbone; both work inside Python workers on small re-batched slices (weights are
+frozen backbone; both work inside Python workers on small batches of equal length (weights are
 broadcast once per worker) and pool before returning, so hidden states never leave the worker.
 
 Encoder weights use the model-table layout (name, shape (out, in), one row per matrix row):
@@ -142,18 +142,13 @@ def masked_mean_np(hidden: np.ndarray, mask: np.ndarray | None) -> np.ndarray:
 
 
 # --------------------------------------------------------------------------- jobs
-def _rebatched(chunks: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    for pdf in chunks:
-        for start in range(0, len(pdf), size):
-            yield pdf.iloc[start:start + size]
-
-
 def pool_windows(hidden: Callable[[np.ndarray, np.ndarray], np.ndarray], ids: list[np.ndarray],
                  masks: list[np.ndarray], window: int | None, batch_size: int) -> np.ndarray:
     """Masked mean of the hidden states over every token of each sequence.
 
-    A sequence is read in consecutive windows of ``window`` tokens (whole when None),
-    ``batch_size`` windows at a time; only sums are kept, so long sequences need no more memory."""
+    A sequence is read in consecutive windows of ``window`` tokens (whole when None). Windows of one
+    length are gathered from all sequences and read ``batch_size`` at a time; only sums are kept, so
+    long sequences need no more memory."""
     parts: dict[int, list[tuple[int, int]]] = {}
     for row, seq in enumerate(ids):
         step = window or max(1, len(seq))
@@ -189,7 +184,7 @@ def score_transformer(spark: SparkSession, encoded: DataFrame, weights: dict[str
 
     def run(chunks):
         p = shared.value
-        for pdf in _rebatched(chunks, batch_size):
+        for pdf in chunks:
             ids = _arrays(pdf[ids_col])
             pooled = pool_windows(lambda x, _: encoder_hidden(p, x, n_heads), ids,
                                   [np.ones_like(x) for x in ids], len(p["wpe"]), batch_size)
@@ -216,7 +211,7 @@ def embed_pretrained(spark: SparkSession, encoded: DataFrame,
 
     def run(chunks):
         model = backbone()
-        for pdf in _rebatched(chunks, batch_size):
+        for pdf in chunks:
             pooled = pool_windows(model, _arrays(pdf[ids_col]), _arrays(pdf[mask_col]), window,
                                   batch_size)
             yield pd.DataFrame({key_col: pdf[key_col].to_numpy(), "vec": list(pooled)})
