@@ -90,7 +90,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
     Returns one row per input row: vec_id, n_links (other rows linked directly) and component_id,
     the smallest id in the group. A vector that is null, empty or zero, or has a null or
     non-finite component, links with nothing, and so do vectors of different lengths with each
-    other. Rows without an id are left out of all links and keep a null component.
+    other. Rows without an id are left out of all links and keep a null component. Equal vectors may
+    share an id; different vectors need different ones, as the links found for an id count for all
+    its vectors.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
