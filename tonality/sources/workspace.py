@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,8 +58,8 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-#: Names of the folders that this process wrote with ``materialize``.
-_MATERIALIZED: set[str] = set()
+#: Folders that this process wrote with ``materialize``, by their names.
+_MATERIALIZED: dict[str, str] = {}
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:
@@ -70,7 +72,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, job)
-    _MATERIALIZED.add(path.rpartition("/")[2])
+    _MATERIALIZED[path.rpartition("/")[2]] = path
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -78,9 +80,26 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 def discard(df: DataFrame) -> None:
     """Delete the files behind a table that ``materialize`` wrote in this process and that no
     other DataFrame needs any more. Any other table is left alone."""
-    folders = {file.rpartition("/")[0] for file in df.inputFiles()}
-    for folder in folders:
-        if folder.rpartition("/")[2] in _MATERIALIZED:
-            sc = df.sparkSession.sparkContext
-            path = sc._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+    for folder in {file.rpartition("/")[0] for file in df.inputFiles()}:
+        written = _MATERIALIZED.pop(folder.rpartition("/")[2], None)
+        if written:
+            _delete(df.sparkSession, written)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Deletes, when the block ends, what jobs wrote with ``materialize`` inside it.
+
+    Results are often read from such copies, so write them to their place within the block. Copies
+    of jobs that other threads run meanwhile are deleted as well."""
+    before = set(_MATERIALIZED)
+    try:
+        yield
+    finally:
+        for name in _MATERIALIZED.keys() - before:
+            _delete(spark, _MATERIALIZED.pop(name))
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
