@@ -1,6 +1,16 @@
-"""What keeps training in bounds: draws whose hashes are computed once."""
+"""What keeps training in bounds: groups of rows, and draws whose hashes are computed once."""
+
+import pandas as pd
 
 from tonality.operators import sampling
+from tonality.operators.training import GROUP_ROWS, in_groups
+
+
+def test_a_large_partition_is_held_in_groups():
+    chunks = (pd.DataFrame({"label": range(start, start + 10_000)}) for start in range(0, 70_000, 10_000))
+    groups = list(in_groups(chunks))
+    assert [len(each) for each in groups] == [GROUP_ROWS] * 3 + [10_000]
+    assert pd.concat(groups)["label"].tolist() == list(range(70_000))
 
 
 def test_draws_are_not_hashed_again_by_filters(spark):
