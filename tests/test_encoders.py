@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
-from tonality.operators.encoders import (embed_pretrained, embed_tokens, encoder_backbone,
+from tonality.operators.encoders import (attention, embed_pretrained, embed_tokens, encoder_backbone,
                                          encoder_hidden, erf, masked_mean_np,
                                          score_transformer, tanh_head)
 from tonality.operators.tokens import tokenize_whole
@@ -160,3 +161,13 @@ def test_whole_texts_are_tokenised(spark):
     assert all(len(r.input_ids) == len(r.attention_mask) for r in rows.values())
     assert len(rows[1].input_ids) == 384 and sum(rows[1].attention_mask) == rows[1].n_tokens > 300
     assert [len(rows[k].input_ids) for k in (2, 3)] == [128, 128]
+
+
+@pytest.mark.parametrize("scale", [0.1, 30.0])
+def test_attention_weighs_by_softmax_of_small_and_large_scores(scale):
+    qkv = np.random.default_rng(5).normal(0, scale, (3, 7, 3, 2, 4))
+    q, k, v = (qkv[:, :, i].transpose(0, 2, 1, 3) for i in range(3))
+    scores = q @ k.transpose(0, 1, 3, 2) / 2
+    weights = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    expected = weights / weights.sum(axis=-1, keepdims=True) @ v
+    assert np.allclose(attention(qkv.copy()), expected.transpose(0, 2, 1, 3), atol=1e-9)

@@ -81,23 +81,37 @@ def embed_tokens(encoded: DataFrame, token_table: DataFrame, position_table: Dat
 # --------------------------------------------------------------------------- encoder maths
 def erf(x: np.ndarray) -> np.ndarray:
     """Error function (Abramowitz and Stegun 7.1.26, absolute error below 1.5e-7)."""
-    s = np.sign(x)
     a = np.abs(x)
-    t = 1.0 / (1.0 + 0.3275911 * a)
-    y = 1.0 - (((((1.061405429 * t - 1.453152027) * t) + 1.421413741) * t - 0.284496736) * t
-               + 0.254829592) * t * np.exp(-a * a)
-    return s * y
+    t = 0.3275911 * a
+    t += 1.0
+    np.reciprocal(t, out=t)
+    y = 1.061405429 * t
+    for term in (-1.453152027, 1.421413741, -0.284496736, 0.254829592):
+        y += term
+        y *= t
+    a *= a
+    np.negative(a, out=a)
+    y *= np.exp(a, out=a)
+    np.subtract(1.0, y, out=y)
+    return np.copysign(y, x, out=y)
 
 
 def gelu(x: np.ndarray) -> np.ndarray:
     """Exact (erf) GELU."""
-    return 0.5 * x * (1.0 + erf(x / math.sqrt(2.0)))
+    y = erf(x * (1 / math.sqrt(2.0)))
+    y += 1.0
+    y *= x
+    y *= 0.5
+    return y
 
 
 def layer_norm(x, w, b, eps: float = 1e-5):
-    mu = x.mean(axis=-1, keepdims=True)
-    var = ((x - mu) ** 2).mean(axis=-1, keepdims=True)
-    return (x - mu) / np.sqrt(var + eps) * w + b
+    mean = np.full((x.shape[-1], 1), 1 / x.shape[-1], x.dtype)
+    y = x - x @ mean
+    y /= np.sqrt((y * y) @ mean + eps)
+    y *= w
+    y += b
+    return y
 
 
 def encoder_hidden(p: dict[str, np.ndarray], ids: np.ndarray, n_heads: int) -> np.ndarray:
@@ -107,27 +121,41 @@ def encoder_hidden(p: dict[str, np.ndarray], ids: np.ndarray, n_heads: int) -> n
     b, length = ids.shape
     x = p["wte"][ids] + p["wpe"][np.arange(length)][None, :, :]
     width = x.shape[-1]
-    hd = width // n_heads
     i = 0
     while f"h.{i}.ln_1.weight" in p:
-        h = layer_norm(x, p[f"h.{i}.ln_1.weight"], p[f"h.{i}.ln_1.bias"])
+        h = layer_norm(x, p[f"h.{i}.ln_1.weight"], p[f"h.{i}.ln_1.bias"]).reshape(-1, width)
         qkv = h @ p[f"h.{i}.attn.c_attn.weight"].T + p[f"h.{i}.attn.c_attn.bias"]
-        q, k, v = np.split(qkv, 3, axis=-1)
-        q = q.reshape(b, length, n_heads, hd).transpose(0, 2, 1, 3)
-        k = k.reshape(b, length, n_heads, hd).transpose(0, 2, 1, 3)
-        v = v.reshape(b, length, n_heads, hd).transpose(0, 2, 1, 3)
-        att = q @ k.transpose(0, 1, 3, 2) / math.sqrt(hd)
-        att = np.exp(att - att.max(axis=-1, keepdims=True))
-        att /= att.sum(axis=-1, keepdims=True)
-        y = (att @ v).transpose(0, 2, 1, 3).reshape(b, length, width)
-        x = x + y @ p[f"h.{i}.attn.c_proj.weight"].T + p[f"h.{i}.attn.c_proj.bias"]
-        h = layer_norm(x, p[f"h.{i}.ln_2.weight"], p[f"h.{i}.ln_2.bias"])
+        y = attention(qkv.reshape(b, length, 3, n_heads, width // n_heads))
+        x = x + (y.reshape(-1, width) @ p[f"h.{i}.attn.c_proj.weight"].T
+                 + p[f"h.{i}.attn.c_proj.bias"]).reshape(x.shape)
+        h = layer_norm(x, p[f"h.{i}.ln_2.weight"], p[f"h.{i}.ln_2.bias"]).reshape(-1, width)
         m = gelu(h @ p[f"h.{i}.mlp.c_fc.weight"].T + p[f"h.{i}.mlp.c_fc.bias"])
-        x = x + m @ p[f"h.{i}.mlp.c_proj.weight"].T + p[f"h.{i}.mlp.c_proj.bias"]
+        x = x + (m @ p[f"h.{i}.mlp.c_proj.weight"].T + p[f"h.{i}.mlp.c_proj.bias"]).reshape(x.shape)
         i += 1
     return layer_norm(x, p["ln_f.weight"], p["ln_f.bias"])
 
 
+def attention(qkv: np.ndarray, safe: float = 40.0) -> np.ndarray:
+    """Full self-attention of queries, keys and values (batch x length x 3 x heads x head width).
+
+    Scores are shifted by their maximum only if they could pass ``safe``, as exponentials of smaller
+    ones neither overflow nor vanish. Sequences are taken one by one, so that scores stay in the
+    processor's cache."""
+    b, length, _, n_heads, hd = qkv.shape
+    q, k, v = (np.ascontiguousarray(part) for part in qkv.transpose(2, 0, 3, 1, 4))
+    q *= 1 / math.sqrt(hd)
+    longest = [np.sqrt((part * part).sum(axis=-1).max()) for part in (q, k)]
+    shift = not longest[0] * longest[1] < safe
+    out = np.empty((b, length, n_heads, hd), qkv.dtype)
+    for i in range(b):
+        scores = q[i] @ k[i].transpose(0, 2, 1)
+        if shift:
+            scores -= scores.max(axis=-1, keepdims=True)
+        np.exp(scores, out=scores)
+        out[i] = (scores @ v[i] / scores.sum(axis=-1, keepdims=True)).transpose(1, 0, 2)
+    return out
+
+
 def tanh_head(p: dict[str, np.ndarray], pooled: np.ndarray) -> np.ndarray:
     h = np.tanh(pooled @ p["dense.weight"].T + p["dense.bias"])
     return h @ p["out.weight"].T + p["out.bias"]
