@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonality.functions.arrays import floor_div
+from tonality.functions.arrays import floor_div, length_mask, pad_ids
 from tonality.functions.text import normalize_text, text_length
 from tonality.operators import corpus, sampling, tokens
 from tonality.operators.analysis import utc_date
@@ -103,16 +103,21 @@ def build_training_epochs(spark: SparkSession, train_split: DataFrame, out: str,
     result is written to ``out/epochs`` partitioned by epoch, in files of even size, and read back."""
     base = train_split.select("conv_key", "label", "processed_text")
     toks = tokens.tokenize_bpe(base, max_len=max_len).select(
-        "conv_key", "input_ids", "attention_mask")
+        "conv_key", "n_tokens", "input_ids", "attention_mask")
     toks.write.mode("overwrite").parquet(f"{out}/tokens")
     rows = sampling.oversample(base.select("conv_key", "label"))
     weights = sampling.class_weights(rows)
     draws = sampling.weighted_sample(spark, rows, weights, epochs, seed)
-    table = (sampling.attach_weights(draws, weights)
-             .join(spark.read.parquet(f"{out}/tokens"), "conv_key")
+    # Only real tokens travel with the draws; padding and masks are added again where rows are written.
+    real = spark.read.parquet(f"{out}/tokens").select(
+        "conv_key", "n_tokens",
+        F.slice("input_ids", 1, F.least("n_tokens", F.lit(max_len))).alias("_ids"))
+    table = (sampling.attach_weights(draws, weights).join(real, "conv_key")
+             .hint("rebalance", "epoch")
              .select("epoch", "draw", floor_div("draw", batch_size).alias("batch_id"), "conv_key",
-                     "label", "weight", "input_ids", "attention_mask"))
-    (table.hint("rebalance", "epoch").write.mode("overwrite").partitionBy("epoch")
+                     "label", "weight", pad_ids("_ids", max_len, tokens.EOT_ID).alias("input_ids"),
+                     length_mask("n_tokens", max_len).alias("attention_mask")))
+    (table.write.mode("overwrite").partitionBy("epoch")
      .parquet(f"{out}/epochs"))
     return spark.read.parquet(f"{out}/epochs").select(
         F.col("epoch").cast("int"), "draw", "batch_id", "conv_key", "label", "weight",
