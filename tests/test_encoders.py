@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tonality.operators.encoders import (attention, embed_pretrained, embed_tokens, encoder_backbone,
-                                         encoder_hidden, erf, masked_mean_np,
+                                         encoder_hidden, erf, explode_tokens, masked_mean_np,
                                          score_transformer, tanh_head)
 from tonality.operators.tokens import tokenize_whole
 from tonality.operators.training import weights_table
@@ -127,6 +127,27 @@ def test_embed_tokens(spark):
         assert "longer than" in str(e)
 
 
+def test_files_of_token_vectors_are_small(spark, tmp_path):
+    """Equal vectors stand next to each other, so a file is much smaller than its vectors."""
+    p = tiny(vocab=50, positions=16, d=16)
+    table = weights_table(spark, "m", {"wte": p["wte"], "wpe": p["wpe"]})
+    ids = np.random.default_rng(1).integers(0, 50, (8000, 32)).tolist()
+    df = spark.createDataFrame(list(enumerate(ids)), "conv_key bigint, input_ids array<int>")
+    embed_tokens(df.coalesce(1), table.where("param = 'wte'"), table.where("param = 'wpe'"),
+                 windows=True).write.parquet(f"{tmp_path}/out")
+    size = sum(file.stat().st_size for file in tmp_path.glob("out/*.parquet"))
+    assert size < 8000 * 32 * 16 * 4 / 10
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 8000 * 32
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 1000])
+def test_tokens_keep_their_places_in_chunks_of_any_size(spark, chunk):
+    rows = [(1, [5, 6, 7]), (2, []), (3, None), (4, list(range(20))), (5, [5]), (6, [9, 9])]
+    df = spark.createDataFrame(rows, "conv_key bigint, input_ids array<int>").coalesce(1)
+    got = sorted(tuple(r) for r in explode_tokens(df, 4, "conv_key", "input_ids", chunk).collect())
+    assert got == [(key, i, token) for key, ids in rows for i, token in enumerate(ids or ())]
+
+
 def test_long_sequences_are_read_to_their_end(spark):
     p = tiny()
     n = len(p["wpe"])

@@ -1,7 +1,7 @@
 """Token embeddings and encoder passes over tokenised conversations.
 
-``embed_tokens`` is a pure DataFrame job: token ids are exploded with their positions and
-joined to the token and position tables. ``score_transformer`` runs a bidirectional
+``embed_tokens`` lists token ids with their positions, sorted in chunks, and joins them to the
+token and position tables. ``score_transformer`` runs a bidirectional
 transformer encoder from supplied weights, and ``embed_pretrained`` runs any user-supplied
 frozen backbone; both work inside Python workers on small batches of equal length (weights are
 broadcast once per worker) and pool before returning, so hidden states never leave the worker.
@@ -20,11 +20,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.sources.workspace import ship_package
 
+#: Tokens that are sorted at once before they get their vectors.
+SORTED_TOKENS = 4_000_000
+
 
 def load_weights(table: DataFrame, model_name: str,
                  max_values: int = 50_000_000) -> dict[str, np.ndarray]:
@@ -50,6 +54,54 @@ def load_weights(table: DataFrame, model_name: str,
 
 
 # --------------------------------------------------------------------------- token embeddings
+def _sorted_tokens(keys: list[pa.Array], ids: list[pa.ListArray], places: int) -> pa.RecordBatch:
+    """Key, position and token id of every token of some sequences, in order of the position's place
+    in its window and then the token id."""
+    lengths = np.concatenate([each.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                              for each in ids])
+    tokens = np.concatenate([each.flatten().to_numpy(zero_copy_only=False) for each in ids])
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    positions = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    order = np.argsort((positions % places << 32) + tokens, kind="stable")
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays(keys).take(pa.array(rows[order])),
+         pa.array(positions[order].astype(np.int32)), pa.array(tokens[order])],
+        ["key", "position", "token_id"])
+
+
+def explode_tokens(encoded: DataFrame, places: int, key_col: str, ids_col: str,
+                   chunk: int = SORTED_TOKENS) -> DataFrame:
+    """One row per token: key, position and token_id.
+
+    Tokens that will have the same vector, as token and place in the window are equal, stand next to
+    each other within chunks of about ``chunk`` tokens, so that files of vectors compress well."""
+    ship_package(encoded.sparkSession)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, held = [], [], 0
+        for batch in batches:
+            start = 0
+            ends = np.cumsum(batch.column(1).value_lengths().fill_null(0).to_numpy(
+                zero_copy_only=False))
+            while start < len(ends):
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + chunk - held, "right")))
+                keys.append(batch.column(0).slice(start, stop - start))
+                ids.append(batch.column(1).slice(start, stop - start))
+                held += int(ends[stop - 1] - before)
+                start = stop
+                if start < len(ends) or held >= chunk:
+                    yield _sorted_tokens(keys, ids, places)
+                    keys, ids, held = [], [], 0
+        if keys:
+            yield _sorted_tokens(keys, ids, places)
+
+    key, token = encoded.schema[key_col].dataType, encoded.schema[ids_col].dataType.elementType
+    return encoded.select(key_col, ids_col).mapInArrow(
+        explode, f"key {key.simpleString()}, position int, token_id {token.simpleString()}"
+    ).withColumnRenamed("key", key_col)
+
+
 def embed_tokens(encoded: DataFrame, token_table: DataFrame, position_table: DataFrame,
                  key_col: str = "conv_key", ids_col: str = "input_ids",
                  broadcast_limit: int = 5_000_000, windows: bool = False) -> DataFrame:
@@ -70,8 +122,7 @@ def embed_tokens(encoded: DataFrame, token_table: DataFrame, position_table: Dat
     place = F.col("position") % n_pos if windows else F.when(
         F.col("position") < n_pos, F.col("position")).otherwise(
         F.raise_error(F.lit(f"sequence longer than {n_pos} positions")).cast("int"))
-    exploded = encoded.select(key_col, F.posexplode(ids_col).alias("position", "token_id"))
-    exploded = exploded.withColumn("_place", place)
+    exploded = explode_tokens(encoded, max(n_pos, 1), key_col, ids_col).withColumn("_place", place)
     pos = pos.withColumnRenamed("position", "_place")
     return (exploded.join(tok, "token_id").join(F.broadcast(pos), "_place")
             .select(key_col, "position", "token_id",
