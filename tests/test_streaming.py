@@ -5,6 +5,7 @@ import datetime as dt
 
 from tonality.operators import history
 from tonality.sources.workspace import new_folder
+from tonality.streaming import corpus_stream
 from tonality.streaming.corpus_stream import (daily_sentiment_stream, prepare_stream,
                                               read_daily_sentiment, read_prepared)
 from tonality.streaming.run_monitor import read_run_outcomes, run_monitor_stream
@@ -136,3 +137,17 @@ def test_batch_and_stream_agree_on_odd_runs(spark):
     assert [repr(r) for r in got] == [repr(r) for r in want]
     assert [r.kept_epoch for r in got] == [0, None] and [r.epochs_run for r in got] == [1, 2]
     assert got[0].kept_val_loss != got[0].kept_val_loss
+
+
+def test_daily_sums_of_different_partitions_are_made_in_different_tasks(spark, monkeypatch):
+    folder, plans = new_folder(spark, "test-daily-tasks"), []
+    spark.createDataFrame([(1, "neutral", "x", T0, T0)], CORPUS).write.parquet(f"{folder}/in")
+
+    def write(batch, *place):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        write_batch(batch, *place)
+
+    monkeypatch.setattr(corpus_stream, "write_batch", write)
+    daily_sentiment_stream(spark.readStream.schema(CORPUS).parquet(f"{folder}/in"), f"{folder}/out",
+                           f"{folder}/ck").awaitTermination()
+    assert plans and not any("Coalesce" in plan for plan in plans)

@@ -52,7 +52,8 @@ def daily_sentiment_stream(export: DataFrame, out_path: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy("day", "customer_sentiment").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(added.coalesce(1), batch_id, out_path)
+        # A coalesced task would hold the sums of all partitions at once.
+        write_batch(added.repartition(1), batch_id, out_path)
 
     w = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
