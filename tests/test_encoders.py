@@ -92,6 +92,14 @@ def test_encoder_matches_plain_loop():
         assert np.allclose(got[r], want, atol=1e-6)
 
 
+def test_last_layer_leaves_out_places_that_are_not_needed():
+    p = tiny()
+    ids = np.array([[1, 5, 10, 0, 3, 3], [2, 2, 2, 7, 9, 4], [0, 1, 2, 3, 4, 5]])
+    needed = np.array([[1, 1, 0, 1, 0, 0], [1] * 6, [0] * 6])
+    every, some = encoder_hidden(p, ids, 2), encoder_hidden(p, ids, 2, needed)
+    assert np.allclose(some, every * needed[..., None], atol=1e-12)
+
+
 def test_score_transformer_and_pretrained(spark):
     p = tiny()
     rows = [(1, [1, 5, 10, 0, 3, 3], [1, 1, 1, 1, 0, 0]), (2, [2, 2, 2, 7, 9, 4], [1, 1, 1, 1, 1, 1]),

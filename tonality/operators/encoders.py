@@ -165,45 +165,68 @@ def layer_norm(x, w, b, eps: float = 1e-5):
     return y
 
 
-def encoder_hidden(p: dict[str, np.ndarray], ids: np.ndarray, n_heads: int) -> np.ndarray:
+def encoder_hidden(p: dict[str, np.ndarray], ids: np.ndarray, n_heads: int,
+                   needed: np.ndarray | None = None) -> np.ndarray:
     """Hidden states (batch x length x width) of a bidirectional encoder: token plus position
     embeddings, then pre-norm layers of full (unmasked) self-attention and a GELU MLP, then a
-    final layer norm. No causal or padding mask is applied."""
+    final layer norm. No causal or padding mask is applied.
+
+    If only the states of some places are ``needed`` (batch x length, true or 1), those of the others
+    are zero. Such places still take part in attention, but the last layer computes nothing for them."""
     b, length = ids.shape
     x = p["wte"][ids] + p["wpe"][np.arange(length)][None, :, :]
     width = x.shape[-1]
+    x = x.reshape(-1, width)
+    every = np.ones(ids.shape, bool)
+    needed = every if needed is None else needed.astype(bool)
     i = 0
     while f"h.{i}.ln_1.weight" in p:
-        h = layer_norm(x, p[f"h.{i}.ln_1.weight"], p[f"h.{i}.ln_1.bias"]).reshape(-1, width)
+        last = f"h.{i + 1}.ln_1.weight" not in p
+        h = layer_norm(x, p[f"h.{i}.ln_1.weight"], p[f"h.{i}.ln_1.bias"])
         qkv = h @ p[f"h.{i}.attn.c_attn.weight"].T + p[f"h.{i}.attn.c_attn.bias"]
-        y = attention(qkv.reshape(b, length, 3, n_heads, width // n_heads))
-        x = x + (y.reshape(-1, width) @ p[f"h.{i}.attn.c_proj.weight"].T
-                 + p[f"h.{i}.attn.c_proj.bias"]).reshape(x.shape)
-        h = layer_norm(x, p[f"h.{i}.ln_2.weight"], p[f"h.{i}.ln_2.bias"]).reshape(-1, width)
+        places = needed if last else every
+        y = attention(qkv.reshape(b, length, 3, n_heads, width // n_heads), places)
+        if not places.all():
+            x, y = x[places.ravel()], y[places]
+        x = x + y.reshape(-1, width) @ p[f"h.{i}.attn.c_proj.weight"].T
+        x += p[f"h.{i}.attn.c_proj.bias"]
+        h = layer_norm(x, p[f"h.{i}.ln_2.weight"], p[f"h.{i}.ln_2.bias"])
         m = gelu(h @ p[f"h.{i}.mlp.c_fc.weight"].T + p[f"h.{i}.mlp.c_fc.bias"])
-        x = x + (m @ p[f"h.{i}.mlp.c_proj.weight"].T + p[f"h.{i}.mlp.c_proj.bias"]).reshape(x.shape)
+        x += m @ p[f"h.{i}.mlp.c_proj.weight"].T
+        x += p[f"h.{i}.mlp.c_proj.bias"]
         i += 1
-    return layer_norm(x, p["ln_f.weight"], p["ln_f.bias"])
+    x = layer_norm(x, p["ln_f.weight"], p["ln_f.bias"])
+    if len(x) == b * length:
+        return x.reshape(b, length, width)
+    states = np.zeros((b, length, width), x.dtype)
+    states[needed] = x
+    return states
 
 
-def attention(qkv: np.ndarray, safe: float = 40.0) -> np.ndarray:
-    """Full self-attention of queries, keys and values (batch x length x 3 x heads x head width).
+def attention(qkv: np.ndarray, needed: np.ndarray | None = None, safe: float = 40.0) -> np.ndarray:
+    """Full self-attention of queries, keys and values (batch x length x 3 x heads x head width), for
+    the ``needed`` places (batch x length) or all; the others get zeros.
 
     Scores are shifted by their maximum only if they could pass ``safe``, as exponentials of smaller
     ones neither overflow nor vanish. Sequences are taken one by one, so that scores stay in the
     processor's cache."""
     b, length, _, n_heads, hd = qkv.shape
-    q, k, v = (np.ascontiguousarray(part) for part in qkv.transpose(2, 0, 3, 1, 4))
-    q *= 1 / math.sqrt(hd)
-    longest = [np.sqrt((part * part).sum(axis=-1).max()) for part in (q, k)]
+    q = qkv[:, :, 0].transpose(0, 2, 1, 3) * (1 / math.sqrt(hd))
+    k = np.ascontiguousarray(qkv[:, :, 1].transpose(0, 2, 3, 1))
+    # A last column of ones makes the product with the values add up the weights as well.
+    v = np.ones((b, n_heads, length, hd + 1), qkv.dtype)
+    v[..., :hd] = qkv[:, :, 2].transpose(0, 2, 1, 3)
+    longest = [np.sqrt((part * part).sum(axis=axis).max()) for part, axis in ((q, 3), (k, 2))]
     shift = not longest[0] * longest[1] < safe
-    out = np.empty((b, length, n_heads, hd), qkv.dtype)
+    out = np.zeros((b, length, n_heads, hd), qkv.dtype)
     for i in range(b):
-        scores = q[i] @ k[i].transpose(0, 2, 1)
+        some = slice(None) if needed is None or needed[i].all() else np.flatnonzero(needed[i])
+        scores = q[i][:, some] @ k[i]
         if shift:
             scores -= scores.max(axis=-1, keepdims=True)
         np.exp(scores, out=scores)
-        out[i] = (scores @ v[i] / scores.sum(axis=-1, keepdims=True)).transpose(1, 0, 2)
+        sums = scores @ v[i]
+        out[i, some] = (sums[..., :hd] / sums[..., hd:]).transpose(1, 0, 2)
     return out
 
 
@@ -314,8 +337,9 @@ def onnx_backbone(path: str, output: str | None = None):
 
 
 def encoder_backbone(shared, n_heads: int):
-    """Backbone factory over broadcast encoder weights (``spark.sparkContext.broadcast``)."""
+    """Backbone factory over broadcast encoder weights (``spark.sparkContext.broadcast``). Masked places
+    take part in attention; their own states are left out."""
     def make():
         p = shared.value
-        return lambda ids, mask: encoder_hidden(p, ids, n_heads)
+        return lambda ids, mask: encoder_hidden(p, ids, n_heads, mask)
     return make
